@@ -53,7 +53,7 @@ def ymd_date(token: Column) -> Column:
     """A calendar date written year-month-day, month and day of one or two
     digits; anything else, including impossible days, is NULL."""
     return F.when(token.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-                  F.try_to_date(token, F.lit("yyyy-M-d")))
+                  F.try_to_date(token, "yyyy-M-d"))
 
 
 def _fold(title: str | None) -> str | None:

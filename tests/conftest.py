@@ -35,6 +35,11 @@ def small_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return data_dir("sf0.001")
