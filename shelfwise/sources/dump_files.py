@@ -20,12 +20,21 @@ from pyspark.sql import functions as F
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     root = path.rstrip("/")
-    scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            .text(root)
-            .select(F.col("value").cast("binary").alias("line"),
-                    F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_mid")))
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .text(root))
+    return number_lines(text.select("value", "_metadata"), root)
+
+
+def number_lines(text: DataFrame, root: str) -> DataFrame:
+    """Line table from a text scan with its ``_metadata`` column selected.
+
+    Must be applied directly on the scan (no shuffle in between), because
+    the row ids are taken in each task's read order.
+    """
+    scan = text.select(F.col("value").cast("binary").alias("line"),
+                       F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_mid"))
     blocks = scan.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_mid").alias("_first_mid"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
