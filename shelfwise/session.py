@@ -11,7 +11,7 @@ WORK_SUBDIR = "shelfwise-work"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "shelfwise") -> SparkSession:
+                  app_name: str = "shelfwise", driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster the submit command supplies the master and the cluster-wide
@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
