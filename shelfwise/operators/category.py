@@ -1,7 +1,9 @@
 """The category tree: lineage to the root, roll-ups and per-category rankings.
 
-The category table has a fixed size (it does not grow with the catalog), so
-it is broadcast into every join.  Walking parent links is iterative: each
+Joins with the category table carry no broadcast hint: Spark broadcasts it
+when its measured size is under the broadcast threshold (adaptive execution
+re-decides at run time) and shuffles it otherwise, so a large tree still
+works.  Walking parent links is iterative: each
 round moves every unfinished node one link up and settles nodes that reach
 a root, a missing parent or a node already on their chain (a loop).
 """
@@ -31,9 +33,9 @@ def lineage_chains(category: DataFrame) -> DataFrame:
     ``ids`` runs node, parent, ..., root for ``ok`` nodes; for ``dangling``
     and ``loop`` nodes it holds the chain walked before the break.
     """
-    nodes = F.broadcast(category_nodes(category).select(
+    nodes = category_nodes(category).select(
         F.col("id").alias("_p"), F.col("name").alias("_pname"),
-        F.col("parent_id").alias("_pparent")))
+        F.col("parent_id").alias("_pparent"))
     state = category_nodes(category).select(
         "id", "parent_id", F.array("id").alias("ids"),
         F.array(F.coalesce("name", F.lit(""))).alias("names"),
@@ -88,7 +90,7 @@ def category_review_rollup(category: DataFrame, product_category: DataFrame,
         F.explode(F.when(F.col("status") == "ok", F.col("ids")).otherwise(F.array("id")))
         .alias("ancestor"))
     links = product_category.select("product_id", "category_id").distinct()
-    members = (links.join(F.broadcast(closure), "category_id")
+    members = (links.join(closure, "category_id")
                .select("ancestor", "product_id").distinct())
     per_product = review.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"), F.count("rating").alias("_c"))

@@ -278,10 +278,10 @@ def top_categories_id_match(category: DataFrame, review: DataFrame, k: int = 5)
 
     This keeps the original dashboard's join of two unrelated id spaces on
     purpose, for parity; ``top_categories_positive`` is the meaningful
-    version.  The category table has a fixed size, so it is broadcast.
+    version.
     """
     per_product = _helpful_per_product(review)
-    names = F.broadcast(category.select(F.col("id").alias("product_id"), "name"))
+    names = category.select(F.col("id").alias("product_id"), "name")
     per_name = (per_product.join(names, "product_id").groupBy("name")
                 .agg(F.sum("helpful_sum").alias("_s"), F.sum("helpful_n").alias("_n")))
     return (per_name.select("name", _mean("_s", "_n").alias("avg_helpful"))
@@ -330,8 +330,7 @@ def top_categories_positive(category: DataFrame, product_category: DataFrame,
     links = product_category.select("product_id", "category_id").distinct()
     per_category = (positive.join(links, "product_id").groupBy("category_id")
                     .agg(F.sum("helpful_sum").alias("_s"), F.sum("helpful_n").alias("_n")))
-    names = F.broadcast(category.groupBy(F.col("id").alias("category_id"))
-                        .agg(F.min("name").alias("name")))
+    names = category.groupBy(F.col("id").alias("category_id")).agg(F.min("name").alias("name"))
     return (per_category.join(names, "category_id", "left")
             .select(F.col("category_id").alias("id"), "name",
                     _mean("_s", "_n").alias("avg_helpful"))

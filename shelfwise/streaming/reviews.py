@@ -198,7 +198,11 @@ def late_reviews(reviews_with_position: DataFrame, delay_days: int = 30) -> Data
 
 
 def arrival_order(spark: SparkSession, path: str) -> DataFrame:
-    """Review rows with ``_pos``: files by name, then rows in file order."""
+    """Review rows with ``_pos``: files by name, then rows in file order.
+
+    The offsets table has one row per input file, a list the driver already
+    holds to plan the scan, so it is broadcast.
+    """
     rows = spark.read.parquet(path).select(
         *LATE_COLUMNS, F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"))
