@@ -95,15 +95,16 @@ def pagerank(product: DataFrame, similar: DataFrame, tol: float = 1e-9,
         contrib = (weighted.join(rank.select(F.col("id").alias("src"), "score"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
         base = (1.0 - DAMPING) / n + DAMPING * dangling_mass / n
-        new = (nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", "dangling",
-                       (F.lit(base) + F.lit(DAMPING) * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        new = _checkpoint(new)
-        stats = (new.join(rank.select("id", F.col("score").alias("_old")), "id")
-                 .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("score"))).alias("mass"))
-                 .first())
-        rank, dangling_mass = new, (stats["mass"] or 0.0)
+        # The old score rides along, so the convergence check reads this
+        # round's checkpoint alone instead of joining two rounds.
+        new = _checkpoint(
+            rank.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+            .select("id", "dangling",
+                    (F.lit(base) + F.lit(DAMPING) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+                    F.col("score").alias("_old")))
+        stats = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("score"))).alias("mass")).first()
+        rank, dangling_mass = new.drop("_old"), (stats["mass"] or 0.0)
         if stats["delta"] is None or stats["delta"] < tol:
             break
     return rank.select("id", "score")
