@@ -10,7 +10,7 @@ lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root
@@ -151,3 +151,62 @@ e AS (SELECT DISTINCT s.product_id AS src, t.id AS dst
 SELECT a.src AS id_a, a.dst AS id_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
 """
+
+
+# ------------------------------------------------------------- group mix
+
+def similar_group_mix(product: DataFrame, similar: DataFrame) -> DataFrame:
+    """How each product group's similarity links split by where they point.
+
+    Every similar_link row of a catalog product counts once for each group
+    its product id carries.  Its kind is ``same_group`` when some product with
+    the listed code is in that group (NULL matches NULL), ``other_group`` when
+    products with the code exist only in other groups, and ``no_product`` when
+    no product has the code.  Links are first counted per (group, code), so a
+    code listed by a large share of all links is one row in the join with the
+    target products.
+    """
+    sources = (product.where(F.col("id").isNotNull())
+               .select(F.col("id").alias("product_id"), "product_group").distinct())
+    targets = (product.where(F.col("asin").isNotNull())
+               .select(F.col("asin").alias("similar_asin"), F.col("product_group").alias("_tg"))
+               .distinct())
+    per_code = (similar.select("product_id", "similar_asin").join(sources, "product_id")
+                .groupBy("product_group", "similar_asin").agg(F.count(F.lit(1)).alias("_n")))
+    flags = (per_code.select("product_group", "similar_asin").join(targets, "similar_asin")
+             .groupBy("product_group", "similar_asin")
+             .agg(F.max(F.col("_tg").eqNullSafe(F.col("product_group"))).alias("_same")))
+    kind = (F.when(F.col("_same"), F.lit("same_group"))
+            .when(F.col("_same").isNotNull(), F.lit("other_group"))
+            .otherwise(F.lit("no_product")))
+    flags = flags.select(F.col("product_group").alias("_fg"), F.col("similar_asin").alias("_fa"),
+                         "_same")
+    on = per_code["product_group"].eqNullSafe(flags["_fg"]) & \
+        (per_code["similar_asin"] == flags["_fa"])
+    counts = (per_code.join(flags, on, "left")
+              .groupBy("product_group", kind.alias("link_kind"))
+              .agg(F.sum("_n").alias("links")))
+    total = F.sum("links").over(Window.partitionBy("product_group"))
+    return counts.select("product_group", "link_kind", "links",
+                         (F.col("links").cast("double") / total).alias("share"))
+
+
+SIMILAR_GROUP_MIX_SQL = """
+WITH src AS (SELECT DISTINCT id AS product_id, product_group FROM catalog_product
+             WHERE id IS NOT NULL),
+tgt AS (SELECT DISTINCT asin, product_group AS tgroup FROM catalog_product WHERE asin IS NOT NULL),
+links AS (SELECT s.product_group, l.similar_asin
+          FROM similar_link l JOIN src s ON s.product_id = l.product_id),
+kinds AS (
+  SELECT product_group,
+         CASE WHEN EXISTS (SELECT 1 FROM tgt WHERE tgt.asin = links.similar_asin
+                           AND tgt.tgroup IS NOT DISTINCT FROM links.product_group)
+              THEN 'same_group'
+              WHEN EXISTS (SELECT 1 FROM tgt WHERE tgt.asin = links.similar_asin)
+              THEN 'other_group'
+              ELSE 'no_product' END AS link_kind
+  FROM links)
+SELECT product_group, link_kind, count(*) AS links,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_group) AS share
+FROM kinds GROUP BY product_group, link_kind
+"""

@@ -41,3 +41,8 @@ def category_review_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_sellers_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return C.top_sellers_by_category(read_table(spark, tables_dir, PRODUCT),
                                      read_table(spark, tables_dir, PRODUCT_CATEGORY), k)
+
+
+def similar_group_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.similar_group_mix(read_table(spark, tables_dir, PRODUCT),
+                               read_table(spark, tables_dir, SIMILAR))

@@ -180,3 +180,27 @@ def test_top_sellers_by_category(spark, request, which):
     df = jobs.top_sellers_by_category(spark, d)
     assert df.columns == cols
     assert_same_rows(df, rows)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_similar_group_mix_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    cols, rows = duck(d, G.SIMILAR_GROUP_MIX_SQL)
+    df = jobs.similar_group_mix(spark, d)
+    assert df.columns == cols
+    assert_same_rows(df, rows)
+
+
+def test_similar_group_mix_kinds(spark):
+    # Invented catalog: product 1 (group A) lists a code in group A, a code
+    # only in group B, a missing code, and the group-A code twice more.
+    product = spark.createDataFrame(
+        [(1, "c1", "A"), (2, "c2", "A"), (3, "c3", "B"), (4, "c4", None), (4, "c4", None)],
+        "id long, asin string, product_group string")
+    similar = spark.createDataFrame(
+        [(1, "c2"), (1, "c3"), (1, "zz"), (1, "c2"), (1, "c2"), (4, "c4"), (9, "c1")],
+        "product_id long, similar_asin string")
+    out = {(r.product_group, r.link_kind): (r.links, round(r.share, 6))
+           for r in G.similar_group_mix(product, similar).collect()}
+    assert out == {("A", "same_group"): (3, 0.6), ("A", "other_group"): (1, 0.2),
+                   ("A", "no_product"): (1, 0.2), (None, "same_group"): (1, 1.0)}
