@@ -111,6 +111,18 @@ def stream_weekly_group_counts_into(spark: SparkSession, folder: str, product: D
                         _mean("_s", "_c").alias("avg_rating"))
 
 
+# The final weekly table in plain SQL over the stored tables: weeks start on
+# Mondays, and every dated review counts in its own week.
+WEEKLY_GROUP_COUNTS_SQL = """
+WITH g AS (SELECT DISTINCT id, product_group FROM catalog_product)
+SELECT g.product_group, CAST(date_trunc('week', r.review_date) AS DATE) AS week_start,
+       count(*) AS n_reviews, avg(r.rating) AS avg_rating
+FROM product_review r JOIN g ON g.id = r.product_id
+WHERE r.review_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 # ------------------------------------------------------ top reviewers by group
 
 COUNTS_SCHEMA = "product_group string, customer_id string, review_count bigint"

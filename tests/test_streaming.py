@@ -4,11 +4,12 @@ lose nor double-count, and late rows are flagged in arrival order."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfwise.operators import reports as R
 from shelfwise.streaming import reviews as S
 from shelfwise.streaming.jobs import stream_late_reviews
-from tests.conftest import canon, duck
+from tests.conftest import assert_same_rows, canon, duck
 from tests.test_dump_extract import _write_files
 
 
@@ -90,3 +91,13 @@ def test_dump_ingest_restart_takes_each_file_once(spark, odd_dir, tmp_path):
     expected = reviews_from_dump_lines(table)
     assert final.count() == expected.count()
     assert canon(tuple(r) for r in final.collect()) == canon(tuple(r) for r in expected.collect())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_weekly_stream_matches_sql(spark, request, which):
+    from shelfwise.streaming import jobs
+    d = request.getfixturevalue(which)
+    cols, rows = duck(d, S.WEEKLY_GROUP_COUNTS_SQL)
+    weekly = jobs.stream_weekly_group_counts(spark, d)
+    assert weekly.columns == cols
+    assert_same_rows(weekly, rows)
