@@ -15,10 +15,16 @@ import re
 import numpy as np
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 700_000
+LONG_WORD = 100
+JOINED_WORDS = 100
+BETWEEN = "\x02"
+STOPS = ",."
 # A space with white space on both sides lies inside a run that the patterns
 # treat as a whole; such texts are tokenized uncut.
 _INSIDE_RUN = re.compile(r"\s \s")
+# Words that can't share a text with others.
+_ALONE = re.compile(rf"^\s|\s$|{BETWEEN}")
 _encoders: dict[str, "WordCachedEncoder"] = {}
 
 
@@ -37,6 +43,22 @@ class WordCachedEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, ID_TYPE).tobytes() for e in encoded]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words as they stand after a space.
+
+        A call for every word costs more than its tokens, so words share texts.
+        Between them stands a control character that no word here contains.
+        """
+        groups = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        joined = self._ids(["".join(f" {w} {BETWEEN}" for w in g) for g in groups])
+        mark = np.frombuffer(self._ids([" " + BETWEEN])[0], ID_TYPE)
+        found = []
+        for ids in joined:
+            ends = (np.flatnonzero(np.frombuffer(ids, ID_TYPE) == mark[-1]) + 1) * ID_TYPE.itemsize
+            starts = [0, *ends[:-1].tolist()]
+            found += [ids[a:b] for a, b in zip(starts, (ends - mark.nbytes).tolist())]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cache = self._after_space
         if len(cache) > CACHED_WORDS:
@@ -46,13 +68,25 @@ class WordCachedEncoder:
         for parts in split:
             if parts:
                 words.update(parts[1:])
-        new = [w for w in words if w not in cache]
-        cache.update(zip(new, self._ids([" " + w for w in new])))
+        new = words - cache.keys()
+        # A letter never shares a token with a full stop or comma after it.
+        stems = {w: stem for w in new if w[-1:] in STOPS and (stem := w.rstrip(STOPS))[-1:].isalpha()}
+        needed = (new - stems.keys()) | (set(stems.values()) - cache.keys())
+        alone = [w for w in needed if _ALONE.search(w) or not w]
+        cache.update(zip(alone, self._ids([" " + w for w in alone])))
+        needed.difference_update(alone)
+        cache.update(zip(needed, self._word_ids(list(needed))))
+        ends = list({w[len(stem):] for w, stem in stems.items()})
+        end_ids = dict(zip(ends, self._ids(ends)))
+        cache.update({w: cache[stem] + end_ids[w[len(stem):]] for w, stem in stems.items()})
         heads = iter(self._ids([t if parts is None else parts[0]
                                 for t, parts in zip(texts, split)]))
-        return [next(heads) if parts is None
-                else next(heads) + b"".join(map(cache.__getitem__, parts[1:]))
-                for parts in split]
+        encoded = [next(heads) if parts is None
+                   else next(heads) + b"".join(map(cache.__getitem__, parts[1:]))
+                   for parts in split]
+        for word in [w for w in words if len(w) > LONG_WORD]:
+            cache.pop(word)
+        return encoded
 
 
 def encoder(path: str) -> WordCachedEncoder:
