@@ -10,11 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, packing
+from shelfwise.llm import mixing, near_duplicates, packing, quality, repeated_passages
 from shelfwise.llm.common import DOCUMENT_COLUMNS, documents, stored
 from shelfwise.llm.tokens import tokenizer_file
 
 
+def reject_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that a classifier trained on the labels table calls poor."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    scored = quality.score_quality(docs.select(*DOCUMENT_COLUMNS), quality.train(docs, labels))
+    return scored.where(F.col("score") >= quality.KEEP_SCORE).select(*DOCUMENT_COLUMNS)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group with nearly the same runs of five words."""
+    return near_duplicates.one_of_each_group(docs.select(*DOCUMENT_COLUMNS))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut long passages that several documents share out of all of them."""
+    left = repeated_passages.without_repeats(docs.select(*DOCUMENT_COLUMNS))
+    return (left.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text"))
+                            .otherwise(F.col("text")))
+            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+                        .otherwise(F.col("n_chars")))
+            .select(*DOCUMENT_COLUMNS))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents so that sources meet their target weights.
 
@@ -31,8 +53,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
-    ("mix sources", mix_sources),
-    ("pack sequences", pack_sequences),
+    ("quality", reject_poor_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("source mix", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 

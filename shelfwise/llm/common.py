@@ -37,6 +37,12 @@ def text_of(df: DataFrame, text_col: str = "text"):
     return F.coalesce(df[text_col], F.lit(""))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row_key): the key finds a row's text again in another pass."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text")
+                       ).withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def slices(batches: Iterator[pa.RecordBatch], size_col: str,
            limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that the strings of ``size_col`` stay near ``limit``
