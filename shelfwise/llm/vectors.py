@@ -38,24 +38,21 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def query_blocks(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The queries, QUERY_BLOCK to a row: (query_rows, query_ids, queries, *extra)."""
-    names = ("row", "vec_id", "embedding", *extra)
+    """Stored queries, about QUERY_BLOCK to a row: (query_rows, query_ids, queries, *extra)."""
+    queries = rows.where("is_query").select("row", "vec_id", "embedding", *extra)
+    blocks = -(-queries.count() // QUERY_BLOCK) or 1
+
+    def block(part):
+        part = part.combine_chunks()
+        columns = [part["row"].to_numpy(), part["vec_id"].to_numpy(),
+                   matrix(part["embedding"].combine_chunks()),
+                   *(part[c].to_numpy().astype(float) for c in extra)]
+        return pa.table([pa.array([c.tobytes()], pa.binary()) for c in columns],
+                        ["query_rows", "query_ids", "queries", *extra])
 
-    def block(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, QUERY_BLOCK):
-                part = batch.slice(at, QUERY_BLOCK)
-                columns = [part["row"].to_numpy().tobytes(), part["vec_id"].to_numpy().tobytes(),
-                           matrix(part["embedding"]).tobytes(),
-                           *(part[c].to_numpy().astype(float).tobytes() for c in extra)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([c], pa.binary()) for c in columns],
-                    ["query_rows", "query_ids", "queries", *extra])
-
-    gathered = rows.where("is_query").select(*names)
     more = "".join(f", {c} binary" for c in extra)
-    return gathered.repartition("row").mapInArrow(
-        block, "query_rows binary, query_ids binary, queries binary" + more)
+    return stored(queries.groupBy(F.pmod(F.xxhash64("row"), F.lit(blocks))).applyInArrow(
+        block, "query_rows binary, query_ids binary, queries binary" + more), "query-blocks")
 
 
 def search_blocks(queries: DataFrame, blocks: DataFrame, find: Callable) -> DataFrame:
