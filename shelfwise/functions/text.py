@@ -46,13 +46,13 @@ def ascii_tokens(stripped: Column) -> Column:
 
 def strict_int(token: Column, sql_type: str = "int") -> Column:
     """An optional sign and digits that fit the type, else NULL."""
-    return F.when(token.rlike(r"^[+-]?[0-9]+$"), token.try_cast(sql_type))
+    return F.when(token.rlike(r"^[+-]?[0-9]+\z"), token.try_cast(sql_type))
 
 
 def ymd_date(token: Column) -> Column:
     """A calendar date written year-month-day, month and day of one or two
     digits; anything else, including impossible days, is NULL."""
-    return F.when(token.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    return F.when(token.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
                   F.try_to_date(token, "yyyy-M-d"))
 
 
@@ -60,7 +60,7 @@ def _fold(title: str | None) -> str | None:
     if title is None:
         return None
     decomposed = unicodedata.normalize("NFKD", title)
-    no_marks = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    no_marks = "".join(ch for ch in decomposed if unicodedata.category(ch)[0] != "M")
     return " ".join(no_marks.casefold().split())
 
 

@@ -2,17 +2,15 @@
 
 * distinct reviewers per group: HyperLogLog++ (``approx_count_distinct``);
 * sales-rank quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heaviest reviewers: per-partition Misra-Gries summaries merged by a
-  partial-then-final aggregation, memory bounded by the counter budget;
+* heaviest reviewers: a frequent-items sketch (``approx_top_k``);
 * products with overlapping reviewer sets: MinHash signatures and banding,
   with every candidate pair scored by its exact Jaccard similarity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,43 +35,14 @@ def approx_salesrank_quantiles_by_group(product: DataFrame, accuracy: int = 1000
 
 # ----------------------------------------------------------- heavy hitters
 
-def _misra_gries(counts: pd.Series, budget: int) -> pd.Series:
-    """Keep at most ``budget`` counters: subtract the (budget+1)-th largest
-    count from all and drop what falls to zero (the Misra-Gries step)."""
-    if len(counts) <= budget:
-        return counts
-    cut = counts.nlargest(budget + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(budget: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["customer_id"].value_counts(dropna=True)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            counters = _misra_gries(counters, budget)
-        yield pd.DataFrame({"customer_id": counters.index.astype(object),
-                            "est": counters.values.astype("int64")})
-    return summarize
-
-
 def approx_top_reviewers(review: DataFrame, k: int = 100, budget_per_k: int = 100) -> DataFrame:
     """Up to k heaviest customer ids with estimated review counts.
 
-    Each partition streams its rows through a Misra-Gries summary of
-    ``k * budget_per_k`` counters (one pass, bounded memory); summaries are
-    summed per id in a partial-then-final aggregation.  An estimate never
-    exceeds the true count and falls short by at most N / (counters + 1), so
-    every id holding more than N / k rows is among the top k estimates.
+    One pass with ``k * budget_per_k`` counters in each task, merged at the end.
     """
-    budget = k * budget_per_k
-    summaries = review.select("customer_id").mapInPandas(
-        _summaries(budget), "customer_id string, est long")
-    merged = summaries.groupBy("customer_id").agg(F.sum("est").alias("est_count"))
-    return (merged.orderBy(F.col("est_count").desc(), F.col("customer_id").asc())
-            .limit(k).select("customer_id", F.col("est_count").cast("bigint")))
+    top = review.agg(F.expr(f"approx_top_k(customer_id, {k}, {k * budget_per_k})").alias("_top"))
+    return top.select(F.inline("_top")).where("item IS NOT NULL").select(
+        F.col("item").alias("customer_id"), F.col("count").cast("bigint").alias("est_count"))
 
 
 # -------------------------------------------------------------- minhash lsh
@@ -85,27 +54,33 @@ def _reviewer_sets(review: DataFrame, min_reviewers: int) -> DataFrame:
     return pairs.join(sizes.where(F.col("n") >= min_reviewers), "product_id")
 
 
-def approx_similar_by_reviewers(review: DataFrame, threshold: float = 0.5, bands: int = 25,
-                                rows_per_band: int = 3, min_reviewers: int = 5) -> DataFrame:
+MISSED_PAIRS = 0.03
+
+
+def banding(threshold: float) -> tuple[int, int]:
+    """(bands, hashes per band) that miss at most MISSED_PAIRS of pairs at the threshold."""
+    rows = 2 if threshold < 0.5 else 3
+    missed = 1 - threshold ** rows
+    return (math.ceil(math.log(MISSED_PAIRS) / math.log(missed)) if missed > 0 else 1), rows
+
+
+def approx_similar_by_reviewers(review: DataFrame, threshold: float = 0.5,
+                                min_reviewers: int = 5) -> DataFrame:
     """Product pairs whose reviewer sets have Jaccard similarity >= threshold.
 
-    MinHash: for each of ``bands * rows_per_band`` hash functions, a
-    product's signature entry is the smallest hash of its reviewers (a
-    partial-then-final ``min``).  Products agreeing on all entries of some
+    MinHash: for each hash function, a product's signature entry is the smallest
+    hash of its reviewers, all found in one partial-then-final aggregation.  Products agreeing on all entries of some
     band become candidates.  Candidates are then scored exactly: the
     intersection is counted by joining the smaller product's reviewers with
     the other product's, and the union follows from the set sizes.
     """
     members = _reviewer_sets(review, min_reviewers)
-    n_hash = bands * rows_per_band
-    hashed = members.select(
-        "product_id", "customer_id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_hash - 1)),
-                                 lambda i: F.xxhash64(F.col("customer_id"), i))).alias("h", "v"))
-    signature = hashed.groupBy("product_id", "h").agg(F.min("v").alias("v"))
-    banded = (signature.withColumn("band", (F.col("h") / rows_per_band).cast("int"))
-              .groupBy("product_id", "band")
-              .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "v")))).alias("bucket")))
+    bands, rows = banding(threshold)
+    signature = members.groupBy("product_id").agg(
+        *(F.min(F.xxhash64("customer_id", F.lit(i))).alias(f"h{i}") for i in range(bands * rows)))
+    buckets = F.array(*(F.xxhash64(*(f"h{b * rows + r}" for r in range(rows)))
+                        for b in range(bands)))
+    banded = signature.select("product_id", F.posexplode(buckets).alias("band", "bucket"))
     left = banded.select(F.col("product_id").alias("a"), "band", "bucket")
     right = banded.select(F.col("product_id").alias("b"), "band", "bucket")
     candidates = (left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b"))

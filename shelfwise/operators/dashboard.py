@@ -22,15 +22,17 @@ REPORT_NAMES = [
     "top_titles_by_helpfulness", "top_categories_id_match", "top_reviewers_by_group",
 ]
 
-# Order of the rows inside each report when they are numbered.
+# What ranks the rows inside each report, first to last, all ascending.
 REPORT_ORDER = {
-    "review_highlights": ["section", "helpful", "rating", "customer_id", "review_date"],
+    "review_highlights": ["section = 'lowest_rated'",
+                          "IF(section = 'most_helpful', -helpful, rating)",
+                          "customer_id", "review_date"],
     "better_selling_similar": ["salesrank", "id"],
     "daily_rating": ["review_date"],
     "top_sellers_by_group": ["product_group", "salesrank", "title"],
-    "top_titles_by_helpfulness": ["avg_helpful", "title"],
-    "top_categories_id_match": ["avg_helpful", "name"],
-    "top_reviewers_by_group": ["product_group", "review_count", "customer_id"],
+    "top_titles_by_helpfulness": ["-avg_helpful", "title"],
+    "top_categories_id_match": ["-avg_helpful", "name"],
+    "top_reviewers_by_group": ["product_group", "-review_count", "customer_id"],
 }
 
 
@@ -56,7 +58,7 @@ def dashboard_reports(catalog: Catalog, product_id: int = 2) -> dict[str, DataFr
 def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
     """All reports as (report, row_no, row_json), one row per report row.
 
-    ``row_no`` numbers the rows of each report in a fixed order.  Six of the
+    ``row_no`` numbers the rows of each report from its best entry down.  Six of the
     reports are bounded by their limit (k rows, or k per group); the daily
     rating has one row per review day of one product.  The numbering window
     is per report, so each report's rows are ordered in their own task.
@@ -64,8 +66,8 @@ def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in REPORT_NAMES:
         df = reports[name]
-        keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(REPORT_ORDER[name])]
-        order = [F.col(f"_k{i}").asc_nulls_first() for i in range(len(keys))] + ["row_json"]
+        keys = [F.expr(c).alias(f"_k{i}") for i, c in enumerate(REPORT_ORDER[name])]
+        order = [F.col(f"_k{i}").asc_nulls_last() for i in range(len(keys))] + ["row_json"]
         parts.append(df.select(F.lit(name).alias("report"),
                                F.to_json(F.struct(*df.columns), KEEP_NULLS).alias("row_json"), *keys)
                      .withColumn("row_no", F.row_number().over(

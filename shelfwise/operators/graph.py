@@ -73,8 +73,7 @@ def connected_components(product: DataFrame, similar: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- pagerank
 
-def pagerank(product: DataFrame, similar: DataFrame, tol: float = 1e-9,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(product: DataFrame, similar: DataFrame, tol: float = 1e-9) -> DataFrame:
     """PageRank with damping 0.85; the mass of vertices without out-links
     is spread evenly over all vertices.  Rounds stop when no score moves by
     more than ``tol`` relative to itself."""
@@ -91,7 +90,7 @@ def pagerank(product: DataFrame, similar: DataFrame, tol: float = 1e-9,
         return spark.createDataFrame([], "id bigint, score double")
     rank = _checkpoint(nodes.select("id", "dangling", F.lit(1.0 / n).alias("score")))
     dangling_mass = rank.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         contrib = (weighted.join(rank.select(F.col("id").alias("src"), "score"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
         base = (1.0 - DAMPING) / n + DAMPING * dangling_mass / n

@@ -15,9 +15,10 @@ from shelfwise.operators import dump_records as D
 from shelfwise.operators import integrity as I
 from shelfwise.operators import normalize as N
 from shelfwise.operators import records as REC
-from shelfwise.session import WORK_SUBDIR, checkpoint_root
+from shelfwise.session import lasting_dir
 from shelfwise.sources import snapshot as S
 from shelfwise.sources.dump_files import read_dump_lines
+from shelfwise.sources.jsonl_files import read_record_files
 from shelfwise.sources.tables import RECORD_LINES, read_table
 
 RESULT_SCHEMA = "table_name string, row_count bigint, violations bigint, published boolean"
@@ -25,7 +26,7 @@ RESULT_SCHEMA = "table_name string, row_count bigint, violations bigint, publish
 
 def default_catalog_root(spark: SparkSession) -> str:
     """Where published catalogs live unless the caller names a folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{WORK_SUBDIR}/catalog"
+    return lasting_dir(spark, "catalog")
 
 
 def load_records(records: DataFrame, root: str, snapshot_id: str) -> DataFrame:
@@ -46,8 +47,14 @@ def load_records(records: DataFrame, root: str, snapshot_id: str) -> DataFrame:
 
 
 def jsonl_lines_to_catalog(lines: DataFrame, root: str, snapshot_id: str | None = None) -> DataFrame:
-    """Load from a JSON Lines line table ``(source, line_no, body)``."""
+    """Load from a JSON Lines line table ``(source, line_no, body)``.
+
+    Lines that cannot be loaded are kept in the snapshot's ``quarantine`` table.
+    """
     sid = snapshot_id or S.snapshot_id_for([lines], "jsonl")
+    if not S.is_published(lines.sparkSession, root, sid):
+        REC.quarantine(lines).write.mode("overwrite").parquet(
+            f"{S.snapshot_dir(root, sid)}/quarantine")
     return load_records(REC.read_records(lines), root, sid)
 
 
@@ -70,6 +77,11 @@ def records_to_catalog(spark: SparkSession, tables_dir: str, root: str | None =
     return jsonl_lines_to_catalog(lines, root or default_catalog_root(spark))
 
 
+def record_files_to_catalog(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Load a folder of JSON Lines files into a published catalog."""
+    return jsonl_lines_to_catalog(read_record_files(spark, path), root or default_catalog_root(spark))
+
+
 # ------------------------------------------------------------- dump to JSON
 
 JSONL_SCHEMA = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.upsert import upsert_products
-from shelfwise.session import WORK_SUBDIR, checkpoint_root
+from shelfwise.session import lasting_dir
 from shelfwise.sources import snapshot as S
 from shelfwise.sources.tables import PRODUCT, RECORD_LINES, read_table
 
@@ -34,6 +34,6 @@ def catalog_upsert_from_records(spark: SparkSession, tables_dir: str,
                                 root: str | None = None) -> DataFrame:
     product = read_table(spark, tables_dir, PRODUCT)
     lines = read_table(spark, tables_dir, RECORD_LINES)
-    root = root or f"{checkpoint_root(spark).rstrip('/')}/{WORK_SUBDIR}/product"
+    root = root or lasting_dir(spark, "product")
     version = S.snapshot_id_for([product, lines], "upsert")
     return write_product_version(upsert_products(product, lines), root, version)

@@ -34,9 +34,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as is.  Only when the session has none
-    (a local run) do we point it at a folder under the warehouse directory,
-    which is shared storage on a cluster and the working folder locally.
+    The cluster's setting is used as is.  Only a local run without one gets a
+    folder under the warehouse directory; elsewhere that folder may be on one
+    machine alone, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,12 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def lasting_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder under the warehouse that later sessions find again."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelfwise/{purpose}"
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared work area for one run."""
     root = checkpoint_root(spark).rstrip("/")

@@ -14,6 +14,8 @@ only a gzip file, which cannot be split, is read by one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +51,11 @@ def number_lines(text: DataFrame, root: str) -> DataFrame:
 
 
 def _relative_source(file_path: F.Column, root: str) -> F.Column:
-    """File path relative to the folder read (URI scheme ignored)."""
-    tail = root.split(":", 1)[-1].lstrip("/")
+    """File path relative to the folder read (URI scheme ignored), or the whole path
+    when ``root`` is a pattern, so that files of the same name stay apart."""
+    tail = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).lstrip("/")
+    tail = tail.replace("%", "%25").replace(" ", "%20")
     stripped = F.regexp_replace(file_path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "")
     relative = stripped.substr(F.lit(len(tail) + 2), F.lit(1 << 30))
     return F.when(stripped.startswith(tail + "/"), relative).otherwise(
-        F.substring_index(file_path, "/", -1))
+        file_path)

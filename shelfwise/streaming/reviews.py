@@ -18,6 +18,7 @@ from shelfwise.functions.text import strict_int, ymd_date
 from shelfwise.operators import dump_records as D
 from shelfwise.operators.ordered_scan import running_max
 from shelfwise.sources.dump_files import number_lines
+from shelfwise.sources.snapshot import exists
 from shelfwise.sources.tables import PRODUCT, REVIEW, read_table, table_path
 
 # ---------------------------------------------------------------- plumbing
@@ -53,10 +54,9 @@ def run_to_completion(stream: DataFrame, out_root: str, output_mode: str = "upda
 def current_state(spark: SparkSession, out_root: str, keys: list[str], schema: str) -> DataFrame:
     """The latest change of every key across all written batches."""
     changes = f"{out_root.rstrip('/')}/changes"
-    try:
-        log = spark.read.parquet(changes)
-    except Exception:
+    if not exists(spark, changes):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(changes)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -168,7 +168,7 @@ def reviews_from_dump_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_dump_folder(spark: SparkSession, watched: str, out_root: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse every new dump file of ``watched`` and append its reviews.
 
     The file source records which files were taken in its checkpoint, so a
@@ -176,9 +176,10 @@ def ingest_dump_folder(spark: SparkSession, watched: str, out_root: str,
     folder is overwritten on replay, so every file lands exactly once.
     """
     root = watched.rstrip("/")
-    text = (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files_per_trigger).text(root)
-            .select("value", "_metadata"))
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = reader.text(root).select("value", "_metadata")
     out = f"{out_root.rstrip('/')}/reviews"
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -188,10 +189,9 @@ def ingest_dump_folder(spark: SparkSession, watched: str, out_root: str,
     query = (text.writeStream.option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")
              .foreachBatch(append).trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(out).drop("batch")
-    except Exception:
+    if not exists(spark, out):
         return spark.createDataFrame([], INGEST_SCHEMA)
+    return spark.read.parquet(out).drop("batch")
 
 
 # ------------------------------------------------------------- late arrivals
@@ -210,18 +210,14 @@ def late_reviews(reviews_with_position: DataFrame, delay_days: int = 30) -> Data
 
 
 def arrival_order(spark: SparkSession, path: str) -> DataFrame:
-    """Review rows with ``_pos``: files by name, then rows in file order.
-
-    The offsets table has one row per input file, a list the driver already
-    holds to plan the scan, so it is broadcast.
-    """
+    """Review rows with ``_pos``: files by name, then rows in file order."""
     rows = spark.read.parquet(path).select(
         *LATE_COLUMNS, F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"))
     counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return rows.join(F.broadcast(offsets), "_file").withColumn(
+    return rows.join(offsets, "_file").withColumn(
         "_pos", F.col("_off") + F.col("_row")).drop("_off", "_file", "_row")
 
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwise.operators import approx
 from shelfwise.plans import approx_jobs as jobs
 
 WHICH = ["small_dir", "odd_dir", "large_dir"]
@@ -71,32 +72,19 @@ def test_top_reviewers(spark, request, which):
         assert abs(est - exact[cid]) <= n / (10 * k)
 
 
-def test_similar_by_reviewers(spark, large_dir):
-    rows = _table(large_dir, "product_review")
-    sets = defaultdict(set)
-    for r in rows:
-        sets[r["product_id"]].add(r["customer_id"])
-    big = {p: s for p, s in sets.items() if len(s) >= 5}
-    by_customer = defaultdict(list)
-    for p, s in big.items():
-        for c in s:
-            by_customer[c].append(p)
-    exact = {}
-    shared = Counter()
-    for c, ps in by_customer.items():
-        if len(ps) > 2000:
-            continue
-        for i, a in enumerate(ps):
-            for b in ps[i + 1:]:
-                shared[(min(a, b), max(a, b))] += 1
-    for (a, b), inter in shared.items():
-        exact[(a, b)] = inter / len(big[a] | big[b])
-    got = {(r.product_id, r.other_id): r.est_jaccard
-           for r in jobs.approx_similar_by_reviewers(spark, large_dir).collect()}
-    for pair, est in got.items():
-        a, b = pair
-        j = len(big[a] & big[b]) / len(big[a] | big[b])
-        assert j >= 0.4 and abs(est - j) <= 0.1
-    strong = [p for p, j in exact.items() if j >= 0.5]
-    if strong:
-        assert sum(1 for p in strong if p in got) >= 0.9 * len(strong)
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_similar_by_reviewers_finds_pairs_at_the_threshold(spark, threshold):
+    # Made-up products in pairs: 120 reviewers between them, just enough in common.
+    rows, union = [], 120
+    common = math.ceil(threshold * union)
+    for pair in range(60):
+        own = (union - common) // 2
+        for n in range(union):
+            if n < common + own:
+                rows.append((2 * pair, f"{pair}-{n}"))
+            if n < common or n >= common + own:
+                rows.append((2 * pair + 1, f"{pair}-{n}"))
+    review = spark.createDataFrame(rows, "product_id long, customer_id string")
+    got = approx.approx_similar_by_reviewers(review, threshold).collect()
+    assert all(r.other_id == r.product_id + 1 and r.product_id % 2 == 0 for r in got)
+    assert len(got) >= 54 and all(abs(r.est_jaccard - common / union) < 1e-9 for r in got)

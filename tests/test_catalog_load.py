@@ -65,6 +65,19 @@ def test_rerun_publishes_the_same_snapshot_once(spark, tmp_path):
     assert S.read_text_file(spark, f"{S.snapshot_dir(root, sid)}/{S.MARKER}") == marker
 
 
+def test_a_rewritten_file_is_loaded_again(spark, tmp_path):
+    root, path = str(tmp_path / "catalog"), tmp_path / "in" / "records.json"
+    path.parent.mkdir()
+    counts = []
+    for bodies in (CLEAN[:2], CLEAN, CLEAN):
+        if len(counts) < 2:
+            path.write_text("\n".join(bodies) + "\n")
+        rows = L.record_files_to_catalog(spark, str(path.parent), root).collect()
+        counts.append({r.table_name: r.row_count for r in rows}["product"])
+    assert counts == [1, 2, 2]
+    assert len(S.list_dirs(spark, f"{root}/snapshots")) == 2
+
+
 def test_records_to_catalog_counts_and_violations(spark, small_dir, tmp_path):
     out = {r.table_name: r for r in L.records_to_catalog(spark, small_dir, str(tmp_path)).collect()}
     catalog = N.build_catalog(REC.read_records(read_table(spark, small_dir, RECORD_LINES)))

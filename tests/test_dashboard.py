@@ -34,3 +34,10 @@ def test_reports_match_the_single_report_jobs(spark, small_dir):
         report_jobs.top_reviewers_by_group(spark, small_dir).collect())
     assert canon(reports["review_highlights"].collect()) == canon(
         report_jobs.review_highlights(spark, small_dir).collect())
+
+
+def test_rankings_start_with_their_best_entry(spark, small_dir):
+    rows = jobs.dashboard_reports(spark, small_dir).where(
+        "report = 'top_titles_by_helpfulness'").orderBy("row_no").collect()
+    means = [json.loads(r.row_json)["avg_helpful"] for r in rows]
+    assert means == sorted(means, reverse=True) and means[0] > means[-1]

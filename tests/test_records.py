@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from shelfwise.operators import records as REC
 from shelfwise.plans import records_load as jobs
+from shelfwise.sources.jsonl_files import read_record_files
 from tests.conftest import canon
 from tests.records_oracle import as_date, as_int, lines, load, records
 
@@ -91,3 +93,26 @@ def test_read_record_lines_columns(spark, odd_dir):
         row = got[(r["source"], r["line_no"])]
         assert (row.id, row.asin, row.title, row.categories) == (
             r["id"], r["asin"], r["title"], r["categories"])
+
+
+def test_unusual_lines(spark):
+    # Made-up lines: line breaks inside text, two objects, values of the wrong kind.
+    bodies = ['{"id": "1", "title": "a\u2028b\u0085c"}', '{"id": "3"} {"id": "4"}',
+              '{"id": "5", "reviews": {"rating": 5}, "categories": "1"}',
+              '{"id": null, "ASIN": "B"}', '{"ASIN": "C"}', '[{"id": "6"}]', '{"id": "7"', ""]
+    lines = spark.createDataFrame([("f", n, b) for n, b in enumerate(bodies)],
+                                  "source string, line_no long, body string")
+    got = {r.line_no: r for r in REC.read_records(lines).collect()}
+    assert sorted(got) == [0, 2, 3, 4]
+    assert got[0].title == "a\u2028b\u0085c" and got[2].reviews is None
+    assert {(r.line_no, r.reason) for r in REC.quarantine(lines).collect()} == {
+        (1, "not_json"), (4, "no_id"), (5, "not_json"), (6, "not_json"), (7, "not_json")}
+
+
+def test_files_of_one_name_stay_apart(spark, tmp_path):
+    for folder, count in (("a", 2), ("b", 3)):
+        (tmp_path / "in put" / folder).mkdir(parents=True)
+        (tmp_path / "in put" / folder / "x.json").write_text('{"id": "1"}\n' * count)
+    for path in (f"{tmp_path}/in put", f"{tmp_path}/in put/*"):
+        rows = read_record_files(spark, path).groupBy("source").count().collect()
+        assert sorted(r["count"] for r in rows) == [2, 3]
