@@ -142,9 +142,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     known = (labels.where("quality IS NOT NULL").groupBy("doc_id")
              .agg(F.min("quality").alias("_q"), F.max("quality").alias("_r"))
              .where("_q = _r").select("doc_id", "_q"))
+    # Ids and sizes choose the sample; only then are its few texts looked up.
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("_size")
+    chosen = (docs.select("doc_id", size)
+              .where(~held_out(F.col("doc_id")) & (F.col("_size") <= TRAINING_TEXT_BYTES))
+              .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "_size").limit(most)
+              .dropDuplicates(["doc_id"]).select("doc_id", "_q"))
     sample = (docs.select("doc_id", text_of(docs).alias("text"))
-              .where(~held_out(F.col("doc_id")) & (F.octet_length("text") <= TRAINING_TEXT_BYTES))
-              .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most))
+              .where(F.octet_length("text") <= TRAINING_TEXT_BYTES)
+              .join(F.broadcast(chosen), "doc_id")
+              .groupBy("doc_id", "_q").agg(F.min("text").alias("text")))
 
     def describe(batches):
         for batch in slices(batches, "text"):
