@@ -306,3 +306,67 @@ def duplicate_titles(product: DataFrame) -> DataFrame:
         F.countDistinct("id").alias("n_products"), F.min("id").alias("min_id"),
         F.max("id").alias("max_id"))
     return per_key.where(F.col("n_products") >= 2)
+
+
+# ------------------------------------------------------------ review studies
+
+def reviewer_rating_bias(review: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """How far each customer's ratings sit from the products' mean ratings.
+
+    ``bias`` is the mean difference (positive for lenient customers), ``mean_distance``
+    the mean without signs.  Equal ratings are counted first, which keeps the join
+    with the product means small for a product that many customers rated.
+    """
+    rated = review.where(F.col("rating").isNotNull())
+    means = rated.groupBy("product_id").agg(F.avg("rating").alias("_mean"))
+    counts = rated.groupBy("product_id", "customer_id", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    off = F.col("rating") - F.col("_mean")
+    sums = counts.join(means, "product_id").groupBy("customer_id").agg(
+        F.sum("_n").alias("n_ratings"), F.sum(off * F.col("_n")).alias("_bias"),
+        F.sum(F.abs(off) * F.col("_n")).alias("_distance"))
+
+    def share(total: str) -> F.Column:
+        value = F.col(total) / F.col("n_ratings")
+        return F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+
+    return sums.where(F.col("n_ratings") >= min_reviews).select(
+        "customer_id", "n_ratings", share("_bias").alias("bias"),
+        share("_distance").alias("mean_distance"))
+
+
+REVIEWER_RATING_BIAS_SQL = """
+WITH r AS (SELECT customer_id, rating - avg(rating) OVER (PARTITION BY product_id) AS off
+           FROM product_review WHERE rating IS NOT NULL),
+c AS (SELECT customer_id, count(*) AS n_ratings, avg(off) AS b, avg(abs(off)) AS d
+      FROM r GROUP BY customer_id HAVING count(*) >= 5)
+SELECT customer_id, n_ratings, CASE WHEN abs(b) < 1e-9 THEN 0.0 ELSE b END AS bias,
+       CASE WHEN d < 1e-9 THEN 0.0 ELSE d END AS mean_distance
+FROM c
+"""
+
+
+def review_bursts(review: DataFrame, factor: int = 5, min_reviews: int = 3) -> DataFrame:
+    """Days on which a product got far more reviews than its trailing 30-day daily mean.
+
+    Days without reviews count as zero, so after 30 empty days ``min_reviews`` alone
+    decides.  The window runs over one row per product and day.
+    """
+    daily = review.where(F.col("review_date").isNotNull()).groupBy(
+        "product_id", "review_date").agg(F.count(F.lit(1)).alias("n_reviews"))
+    before = Window.partitionBy("product_id").orderBy(F.unix_date("review_date")).rangeBetween(-30, -1)
+    counted = daily.withColumn("_before", F.coalesce(F.sum("n_reviews").over(before), F.lit(0)))
+    return counted.where((F.col("n_reviews") >= min_reviews)
+                         & (30 * F.col("n_reviews") >= factor * F.col("_before"))).select(
+        "product_id", "review_date", "n_reviews", (F.col("_before") / 30).alias("trailing_mean"))
+
+
+REVIEW_BURSTS_SQL = """
+WITH d AS (SELECT product_id, review_date, count(*) AS n_reviews FROM product_review
+           WHERE review_date IS NOT NULL GROUP BY ALL),
+b AS (SELECT a.product_id, a.review_date, a.n_reviews, coalesce(sum(p.n_reviews), 0) AS n_before
+      FROM d a LEFT JOIN d p ON p.product_id = a.product_id
+       AND p.review_date < a.review_date AND p.review_date >= a.review_date - 30
+      GROUP BY ALL)
+SELECT product_id, review_date, n_reviews, CAST(n_before AS DOUBLE) / 30 AS trailing_mean
+FROM b WHERE n_reviews >= 3 AND 30 * n_reviews >= 5 * n_before
+"""

@@ -64,3 +64,11 @@ def customer_id_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_titles(read_table(spark, tables_dir, PRODUCT))
+
+
+def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.reviewer_rating_bias(read_table(spark, tables_dir, REVIEW))
+
+
+def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.review_bursts(read_table(spark, tables_dir, REVIEW))

@@ -21,6 +21,8 @@ CASES = [
     (jobs.products_without_reviews, A.PRODUCTS_WITHOUT_REVIEWS_SQL),
     (jobs.dangling_similar_targets, A.DANGLING_SIMILAR_TARGETS_SQL),
     (jobs.customer_id_near_matches, A.CUSTOMER_ID_NEAR_MATCHES_SQL),
+    (jobs.reviewer_rating_bias, A.REVIEWER_RATING_BIAS_SQL),
+    (jobs.review_bursts, A.REVIEW_BURSTS_SQL),
 ]
 
 
