@@ -1,14 +1,16 @@
 """Removing every passage of PASSAGE bytes or more that also stands elsewhere.
 
-Comparing all suffixes of a corpus would shuffle it many times over.  Instead every
-window of PASSAGE bytes names an anchor: the span of GRAM bytes in it with the least
-hash.  Equal windows name equal anchors at the same place, and neighbouring windows
-mostly share one, so about one position in 150 is enough to bring equal windows
-together.  An anchor's stretch, all bytes of the windows that name it, is compared by
-its polynomial hash first: copies end there.  What remains are stretches that agree at
-the anchor but not throughout, where a passage begins or ends.  Their windows are
-sorted by prefix hash within the anchor, equal neighbours are verified byte by byte,
-and give the exact borders.
+Suffixes that share PASSAGE bytes stand next to each other in suffix order.  One order
+of all suffixes would shuffle a corpus many times over, so it is built in parts that no
+match crosses.  Every window of PASSAGE bytes names an anchor: the span of GRAM bytes in
+it with the least hash.  Equal windows name equal anchors at the same place, and
+neighbouring windows mostly share one, so about one position in 150 is enough to bring
+equal windows together.  An anchor's stretch, all bytes of the windows that name it, is
+compared by its polynomial hash first: copies end there.  What remains are stretches
+that agree at the anchor but not throughout, where a passage begins or ends.  The
+suffixes that start in them are merge-sorted: a binary search over prefix hashes finds
+how far two suffixes agree, and the next byte orders them.  Neighbours that agree for
+PASSAGE bytes are verified byte by byte and give the exact borders.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, keyed, slices, stored
-from shelfwise.llm.hashing import prefix_hashes, span_hashes
+from shelfwise.llm.hashing import INVERSE, powers, prefix_hashes, span_hashes
 
 PASSAGE, GRAM = 400, 100
 PLACE_BITS = np.uint64(28)
@@ -41,10 +43,11 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """(text, first window, last window, anchor hash, stretch hash) of every anchor."""
+    """(text, first window, last window, bytes from the first window to the anchor,
+    anchor hash, stretch hash) of every anchor."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < PASSAGE:
-        return tuple(np.empty(0, t) for t in (np.int64,) * 3 + (np.uint64,) * 2)
+        return tuple(np.empty(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2)
     prefix = prefix_hashes(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = span_hashes(prefix, at, at + GRAM)
@@ -61,45 +64,100 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(inside)) - 1 if len(first) else first
     starts, stops = inside[first], inside[last]
     begin = (ends - [len(t) for t in texts])[text[first]]
-    return (text[first], starts - begin, stops - begin, grams[named[first]],
+    return (text[first], starts - begin, stops - begin, named[first] - starts, grams[named[first]],
             span_hashes(prefix, starts, stops + PASSAGE))
 
 
 def all_anchors(docs: DataFrame) -> DataFrame:
-    """Stored (row_key, first, last, anchor, stretch) of all texts' anchors."""
+    """Stored (row_key, first, last, lead, anchor, stretch) of all texts' anchors."""
     def find(batches):
         for batch in slices(batches, "text", 2 << 20):
-            text, first, last, anchor, stretch = anchors(
+            text, first, last, lead, anchor, stretch = anchors(
                 batch["text"].cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(batch["row_key"].to_numpy()[text]), pa.array(first.astype(np.int32)),
-                 pa.array(last.astype(np.int32)), pa.array(anchor.view(np.int64)),
-                 pa.array(stretch.view(np.int64))],
-                ["row_key", "first", "last", "anchor", "stretch"])
+                 pa.array(last.astype(np.int32)), pa.array(lead.astype(np.int16)),
+                 pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64))],
+                ["row_key", "first", "last", "lead", "anchor", "stretch"])
 
     return stored(keyed(docs).select("row_key", "text").mapInArrow(
-        find, "row_key long, first int, last int, anchor long, stretch long"), "anchors")
+        find, "row_key long, first int, last int, lead short, anchor long, stretch long"), "anchors")
 
 
 def stretch_windows(first: np.ndarray, stretches: list[bytes]):
-    """(stretch, start in its text, hash, joined bytes, place in them) of all windows."""
+    """(stretch, start in its text, joined bytes, place in them) of all windows."""
     data = np.frombuffer(b"".join(stretches), np.uint8)
     counts = np.array([len(s) for s in stretches]) - PASSAGE + 1
     owner = np.repeat(np.arange(len(counts)), counts)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     place = nth + (np.arange(len(counts)) * (PASSAGE - 1))[owner] + (
         np.cumsum(counts) - counts)[owner]
-    return (owner, first[owner] + nth, span_hashes(prefix_hashes(data), place, place + PASSAGE),
-            data, place)
+    return owner, first[owner] + nth, data, place
 
 
-def repeated_windows(anchor: np.ndarray, first: np.ndarray, stretches: list[bytes]):
-    """(stretch, start) of windows that another stretch of the same anchor, or another
-    place in the same one, contains too."""
-    owner, start, hashes, data, place = stretch_windows(first, stretches)
-    order = np.lexsort((hashes, anchor[owner]))
-    groups = anchor[owner][order]
-    same = np.flatnonzero((hashes[order][1:] == hashes[order][:-1]) & (groups[1:] == groups[:-1]))
+def common_lengths(prefix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For how many bytes, PASSAGE at most, the suffixes at two places agree.
+
+    Equal hashes mean equal bytes up to a collision; a binary search needs 9 of them.
+    """
+    shift_left, shift_right = (powers(INVERSE, len(prefix))[at] for at in (left, right))
+    before_left, before_right = prefix[left], prefix[right]
+
+    def agree(length):
+        return ((prefix[left + length] - before_left) * shift_left
+                == (prefix[right + length] - before_right) * shift_right)
+
+    length = np.zeros(len(left), np.int64)
+    for step in (1 << k for k in reversed(range(PASSAGE.bit_length()))):
+        longer = np.minimum(length + step, PASSAGE)
+        length = np.where(agree(longer), longer, length)
+    return length
+
+
+def suffix_order(data: np.ndarray, place: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Positions in ``place`` ordered by group, then by the PASSAGE bytes from there on.
+
+    A mergesort of all groups at once: every suffix finds its rank in the run that its
+    own run is merged with by binary search, equal ones of the left run first.
+    """
+    prefix = prefix_hashes(data)
+    order = np.argsort(group, kind="stable")
+    head = np.flatnonzero(np.diff(group[order], prepend=-1))
+    sizes = np.diff(head, append=len(order))
+    begin, end = np.repeat(head, sizes), np.repeat(head + sizes, sizes)
+    rank, width = np.arange(len(order)) - begin, 1
+    while width < sizes.max(initial=0):
+        run = rank // width
+        other = np.minimum(begin + (run ^ 1) * width, end)
+        low, high = other.copy(), np.minimum(other + width, end)
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) // 2
+            theirs, mine = place[order[middle]], place[order[open_]]
+            common = common_lengths(prefix, theirs, mine)
+            last = np.minimum(common, PASSAGE - 1)
+            a, b = data[theirs + last], data[mine + last]
+            before = (a < b) | ((common == PASSAGE) & (run[open_] % 2 == 1))
+            low[open_] = np.where(before, middle + 1, low[open_])
+            high[open_] = np.where(before, high[open_], middle)
+            open_ = open_[low[open_] < high[open_]]
+        merged = np.empty_like(order)
+        merged[begin + run // 2 * 2 * width + rank % width + low - other] = order
+        order, width = merged, width * 2
+    return order
+
+
+def repeated_windows(anchor: np.ndarray, first: np.ndarray, lead: np.ndarray,
+                     stretches: list[bytes]):
+    """(stretch, start) of windows that another stretch of the same anchor contains too."""
+    owner, start, data, place = stretch_windows(first, stretches)
+    # Equal windows hold the anchor at the same place, so only those are compared.
+    nth_anchor = np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)
+    group = nth_anchor[owner] * PASSAGE + (first + lead)[owner] - start
+    order = suffix_order(data, place, group)
+    same = np.flatnonzero(group[order][1:] == group[order][:-1])
+    same = same[common_lengths(prefix_hashes(data), place[order[same]], place[order[same + 1]])
+                == PASSAGE]
     same = same[np.argsort(order[same], kind="stable")]
     left, right = place[order[same]], place[order[same + 1]]
     # A pair one byte after an equal pair only has its last byte left to compare.
@@ -134,7 +192,7 @@ def borders(stretches: DataFrame) -> DataFrame:
 
     def compare(table):
         owner, start = repeated_windows(table["anchor"].to_numpy(), table["first"].to_numpy(),
-                                        table["bytes"].to_pylist())
+                                        table["lead"].to_numpy(), table["bytes"].to_pylist())
         return spans(table["row_key"].to_numpy(), start, owner)
 
     def whole_anchors(batches):
@@ -153,8 +211,9 @@ def borders(stretches: DataFrame) -> DataFrame:
 
     def windows(batches):
         for batch in slices(batches, "bytes", 1 << 20):
-            owner, start, hashes, _, _ = stretch_windows(
+            owner, start, data, place = stretch_windows(
                 batch["first"].to_numpy(), batch["bytes"].to_pylist())
+            hashes = span_hashes(prefix_hashes(data), place, place + PASSAGE)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(batch[c].to_numpy()[owner]) for c in ("row_key", "anchor", "first")]
                 + [pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64))],
@@ -176,7 +235,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Stored (row_key, spans): where each text's bytes stand elsewhere as well."""
     found = all_anchors(docs)
     stretches = stored(found.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "last")).alias("_one")
+        F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "last", "lead")).alias("_one")
     ).select("anchor", "stretch", "copies", "_one.*"), "stretches")
     copied = stretches.where("copies > 1").select("anchor", "stretch")
     whole = found.join(copied, ["anchor", "stretch"]).select(
@@ -184,11 +243,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     differing = stored(stretches.groupBy("anchor").agg(F.count("*").alias("stretches"))
                        .where("stretches > 1"), "differing-anchors")
     places = stretches.join(differing, "anchor").groupBy("row_key").agg(F.collect_list(F.struct(
-        "anchor", "stretches", "first", "last")).alias("places"))
+        "anchor", "stretches", "first", "last", "lead")).alias("places"))
     cut = keyed(docs).select("row_key", F.encode("text", "UTF-8").alias("text")).dropDuplicates(
         ["row_key"]).join(places, "row_key").select("row_key", F.inline(F.expr(f"""
             transform(places, p -> named_struct(
-              'anchor', p.anchor, 'stretches', p.stretches, 'first', p.first,
+              'anchor', p.anchor, 'stretches', p.stretches, 'first', p.first, 'lead', p.lead,
               'bytes', substring(text, p.first + 1, p.last - p.first + {PASSAGE})))""")))
     edges = borders(stored(cut, "differing-stretches"))
     return stored(whole.unionByName(edges).groupBy("row_key").agg(

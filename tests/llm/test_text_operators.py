@@ -274,3 +274,15 @@ def test_empty_tables_give_empty_results(spark):
     path = fresh_work_dir(spark, "archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).isEmpty()
+
+
+def test_suffixes_are_ordered_by_group_then_bytes():
+    pick = np.random.default_rng(8)
+    base = pick.integers(97, 99, 900).astype(np.uint8)
+    data = np.concatenate([base, base[100:800], base, np.full(900, 97, np.uint8)])
+    place = pick.integers(0, len(data) - repeated_passages.PASSAGE, 700)
+    group = pick.integers(0, 5, len(place))
+    order = repeated_passages.suffix_order(data, place, group)
+    keys = [(g, data[p:p + repeated_passages.PASSAGE].tobytes()) for g, p in zip(group, place)]
+    assert [keys[k] for k in order] == sorted(keys)
+    assert not len(repeated_passages.suffix_order(data, place[:0], group[:0]))
