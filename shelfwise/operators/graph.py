@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import dealt_out
 from shelfwise.session import checkpoint_root
 
 DAMPING = 0.85
@@ -57,7 +58,8 @@ def connected_components(product: DataFrame, similar: DataFrame) -> DataFrame:
                      .groupBy("src").agg(F.min("label").alias("_m")))
         stepped = (labels.join(neighbour, labels["id"] == neighbour["src"], "left")
                    .select("id", F.least("label", "_m").alias("label")))
-        target = stepped.select(F.col("id").alias("_t"), F.col("label").alias("_tl"))
+        # All vertices of a large component soon carry the same label.
+        target = dealt_out(stepped.select(F.col("id").alias("_t"), F.col("label").alias("_tl")))
         jumped = (stepped.join(target, stepped["label"] == target["_t"], "left")
                   .select("id", F.least("label", "_tl").alias("label")))
         jumped = _checkpoint(jumped)
@@ -66,7 +68,7 @@ def connected_components(product: DataFrame, similar: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = dealt_out(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("component_id"), "component_size")
 
@@ -115,7 +117,7 @@ def hops_from(product: DataFrame, similar: DataFrame, start: int = 2) -> DataFra
     """Least number of forward links from ``start`` to every reachable vertex.
 
     Breadth-first rounds: the frontier joins the edges and keeps targets not
-    seen before.  Empty when ``start`` is not a vertex.
+    seen before.  Each round stores its new vertices only.  Empty when ``start`` is not a vertex.
     """
     edges = _checkpoint(directed_edges(product, similar))
     seen = _checkpoint(vertices(product).where(F.col("id") == F.lit(start))
@@ -128,7 +130,7 @@ def hops_from(product: DataFrame, similar: DataFrame, start: int = 2) -> DataFra
                    .join(seen.select("id"), "id", "left_anti")
                    .select("id", F.lit(depth).alias("hops")))
         frontier = _checkpoint(reached)
-        seen = _checkpoint(seen.unionByName(frontier))
+        seen = seen.unionByName(frontier)
     return seen
 
 

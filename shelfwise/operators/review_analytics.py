@@ -250,10 +250,11 @@ def dangling_similar_targets(product: DataFrame, similar: DataFrame) -> DataFram
     """Similar-product codes that match no catalog code, with link counts."""
     codes = product.where(F.col("asin").isNotNull()).select(
         F.col("asin").alias("similar_asin")).distinct()
+    # Counted before the join, a code that many products list is one row in it.
     per_pair = similar.groupBy("similar_asin", "product_id").agg(F.count(F.lit(1)).alias("_n"))
-    dangling = per_pair.join(codes, "similar_asin", "left_anti")
-    return dangling.groupBy("similar_asin").agg(
-        F.sum("_n").alias("n_links"), F.countDistinct("product_id").alias("n_products"))
+    per_code = per_pair.groupBy("similar_asin").agg(
+        F.sum("_n").alias("n_links"), F.count("product_id").alias("n_products"))
+    return per_code.join(codes, "similar_asin", "left_anti")
 
 
 DANGLING_SIMILAR_TARGETS_SQL = """

@@ -19,7 +19,7 @@ from shelfwise.session import lasting_dir
 from shelfwise.sources import snapshot as S
 from shelfwise.sources.dump_files import read_dump_lines
 from shelfwise.sources.jsonl_files import read_record_files
-from shelfwise.sources.tables import RECORD_LINES, read_table
+from shelfwise.sources.tables import RECORD_LINES, Catalog, read_table
 
 RESULT_SCHEMA = "table_name string, row_count bigint, violations bigint, published boolean"
 
@@ -29,10 +29,10 @@ def default_catalog_root(spark: SparkSession) -> str:
     return lasting_dir(spark, "catalog")
 
 
-def load_records(records: DataFrame, root: str, snapshot_id: str) -> DataFrame:
-    """Build, stage, check and (when clean) publish; one result row per table."""
-    spark = records.sparkSession
-    staged = S.stage_catalog(N.build_catalog(records), root, snapshot_id)
+def load_tables(catalog: Catalog, root: str, snapshot_id: str) -> DataFrame:
+    """Stage, check and (when clean) publish; one result row per table."""
+    spark = catalog.product.sparkSession
+    staged = S.stage_catalog(catalog, root, snapshot_id)
     tables = staged.tables()
     if S.is_published(spark, root, snapshot_id):
         violations = {}
@@ -55,14 +55,20 @@ def jsonl_lines_to_catalog(lines: DataFrame, root: str, snapshot_id: str | None
     if not S.is_published(lines.sparkSession, root, sid):
         REC.quarantine(lines).write.mode("overwrite").parquet(
             f"{S.snapshot_dir(root, sid)}/quarantine")
-    return load_records(REC.read_records(lines), root, sid)
+    return load_tables(N.build_catalog(REC.read_records(lines)), root, sid)
 
 
 def dump_lines_to_catalog(lines: DataFrame, root: str, snapshot_id: str | None = None) -> DataFrame:
-    """Load from a raw dump line table ``(source, line_no, line)``."""
+    """Load from a raw dump line table ``(source, line_no, line)``.
+
+    Review lines become review rows directly, so a product with very many reviews
+    is never one row.
+    """
     sid = snapshot_id or S.snapshot_id_for([lines], "dump")
-    nested = D.nested_records(D.classify_lines(lines))
-    return load_records(REC.records_from_dump(nested), root, sid)
+    classified = D.classify_lines(lines)
+    records = D.nested_records(classified.where("NOT kind <=> 'review'"))
+    catalog = N.build_catalog(REC.records_from_dump(records), D.extract_reviews(classified))
+    return load_tables(catalog, root, sid)
 
 
 def dump_files_to_catalog(spark: SparkSession, dump_path: str, root: str | None = None) -> DataFrame:
