@@ -113,3 +113,13 @@ def test_upsert_matches_plain_merge(spark, odd_dir):
                                       if isinstance(obj.get("salesrank"), str) else None)
     expected = [tuple(r) for r in product.collect() if r.id not in winners] + list(winners.values())
     assert canon([tuple(r) for r in got.collect()]) == canon(expected)
+
+
+def test_dump_load_equals_tables_built_from_whole_records(spark, odd_dir, tmp_path):
+    dump = read_table(spark, odd_dir, "dump_lines")
+    L.dump_lines_to_catalog(dump, str(tmp_path), "one").collect()
+    whole = N.build_catalog(REC.records_from_dump(D.nested_records(D.classify_lines(dump))))
+    for name, df in whole.tables().items():
+        got = spark.read.parquet(f"{S.snapshot_dir(str(tmp_path), 'one')}/{name}")
+        assert canon([tuple(map(repr, r)) for r in got.select(*df.columns).collect()]) == \
+            canon([tuple(map(repr, r)) for r in df.collect()])
