@@ -3,8 +3,10 @@ columns from byte strings, and running totals over task-numbered rows."""
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +19,57 @@ from shelfwise.session import fresh_work_dir
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+# Removes a job's shuffle files when it ends instead of at some later collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders that the running step has stored tables in.
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
+
 def stored(df: DataFrame, purpose: str, **options) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later jobs read files instead of recomputing, and a lost executor costs
-    only its running tasks.
+    only its running tasks.  Nothing reads the job's shuffle files again, so
+    they go at once.
     """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.options(**{"compression": "zstd", **options}).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.options(**{"compression": "zstd", **options}).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    if (folders := _folders.get()) is not None:
+        folders.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_result(purpose: str) -> Callable:
+    """Decorator: stores the DataFrame that a function returns, then removes the
+    tables that the function stored on the way to it."""
+    def wrap(step):
+        @functools.wraps(step)
+        def run(*args, **kwargs):
+            outer, folders = _folders.get(), []
+            token = _folders.set(folders)
+            try:
+                result = stored(step(*args, **kwargs), purpose)
+            finally:
+                _folders.reset(token)
+            *passing, own = folders
+            spark = result.sparkSession
+            for folder in passing:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            if outer is not None:
+                outer.append(own)
+            return result
+        return run
+    return wrap
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

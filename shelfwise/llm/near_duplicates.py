@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import documents, keyed, slices, stored
+from shelfwise.llm.common import documents, keyed, slices, stored, stored_result
 from shelfwise.llm.components import components
 from shelfwise.llm.hashing import mixed, prefix_hashes, span_hashes, words_in
 
@@ -192,6 +192,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         "a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+@stored_result("duplicate-groups")
 def near_duplicate_groups(docs: DataFrame, width: int = 5,
                           percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, row_key, n_shingles, component_id, component_key, kept) of every document.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import documents, keyed, slices, stored
+from shelfwise.llm.common import documents, keyed, slices, stored, stored_result
 from shelfwise.llm.hashing import INVERSE, powers, prefix_hashes, span_hashes
 
 PASSAGE, GRAM = 400, 100
@@ -231,6 +231,7 @@ def borders(stretches: DataFrame) -> DataFrame:
         .select("row_key", "start", "stop"))
 
 
+@stored_result("repeated-spans")
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Stored (row_key, spans): where each text's bytes stand elsewhere as well."""
     found = all_anchors(docs)
@@ -250,8 +251,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               'anchor', p.anchor, 'stretches', p.stretches, 'first', p.first, 'lead', p.lead,
               'bytes', substring(text, p.first + 1, p.last - p.first + {PASSAGE})))""")))
     edges = borders(stored(cut, "differing-stretches"))
-    return stored(whole.unionByName(edges).groupBy("row_key").agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
+    return whole.unionByName(edges).groupBy("row_key").agg(
+        F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfwise.llm import (licenses, mixing, near_duplicates, packing, quality, repeated_passages,
+from shelfwise.llm import (common, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
                            token_files, tokens, warc)
 from shelfwise.session import fresh_work_dir
 
@@ -286,3 +286,24 @@ def test_suffixes_are_ordered_by_group_then_bytes():
     keys = [(g, data[p:p + repeated_passages.PASSAGE].tobytes()) for g, p in zip(group, place)]
     assert [keys[k] for k in order] == sorted(keys)
     assert not len(repeated_passages.suffix_order(data, place[:0], group[:0]))
+
+
+def test_a_stored_result_outlives_the_tables_behind_it(spark):
+    """Only the outermost result stays, and it can still be read."""
+    behind = []
+
+    @common.stored_result("inner")
+    def doubled(df):
+        behind.append(common.stored(df, "passing"))
+        return behind[0].selectExpr("id * 2 AS id")
+
+    @common.stored_result("outer")
+    def shifted(df):
+        behind.append(doubled(df))
+        return behind[1].selectExpr("id + 1 AS id")
+
+    result = shifted(spark.range(5))
+    assert sorted(r.id for r in result.collect()) == [1, 3, 5, 7, 9]
+    for table in behind:
+        folder = os.path.dirname(table.inputFiles()[0]).removeprefix("file://")
+        assert not os.path.exists(folder)
