@@ -15,7 +15,7 @@ import re
 import numpy as np
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 LONG_WORD = 100
 JOINED_WORDS = 100
 BETWEEN = "\x02"
@@ -68,10 +68,10 @@ class WordCachedEncoder:
         for parts in split:
             if parts:
                 words.update(parts[1:])
-        new = words - cache.keys()
+        new = words.difference(cache)
         # A letter never shares a token with a full stop or comma after it.
         stems = {w: stem for w in new if w[-1:] in STOPS and (stem := w.rstrip(STOPS))[-1:].isalpha()}
-        needed = (new - stems.keys()) | (set(stems.values()) - cache.keys())
+        needed = (new - stems.keys()) | set(stems.values()).difference(cache)
         alone = [w for w in needed if _ALONE.search(w) or not w]
         cache.update(zip(alone, self._ids([" " + w for w in alone])))
         needed.difference_update(alone)
