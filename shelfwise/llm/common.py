@@ -88,7 +88,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], size_col: str,
-           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that the strings of ``size_col`` stay near ``limit``
     bytes; a single longer row is a batch of its own."""
     for batch in batches:

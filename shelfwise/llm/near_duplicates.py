@@ -171,7 +171,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     """The pairs whose whole sets are similar enough."""
     def compare(batches):
         for whole in batches:
-            for batch in slices(iter([whole]), "text_a", 2 << 20):
+            for batch in slices(iter([whole]), "text_a"):
                 both = [t for pair in zip(*(batch[c].cast(pa.binary()).to_pylist()
                                             for c in ("text_a", "text_b"))) for t in pair]
                 hashes, sizes = shingle_sets(both, width)

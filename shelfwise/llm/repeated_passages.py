@@ -71,7 +71,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 def all_anchors(docs: DataFrame) -> DataFrame:
     """Stored (row_key, first, last, lead, anchor, stretch) of all texts' anchors."""
     def find(batches):
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text"):
             text, first, last, lead, anchor, stretch = anchors(
                 batch["text"].cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
@@ -198,7 +198,7 @@ def borders(stretches: DataFrame) -> DataFrame:
     def whole_anchors(batches):
         waiting = None
         for batch in batches:
-            for part in (batch.slice(at, 4000) for at in range(0, batch.num_rows, 4000)):
+            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
                 table = pa.Table.from_batches([part])
                 table = table if waiting is None else pa.concat_tables([waiting, table])
                 ids = table["anchor"].to_numpy()
