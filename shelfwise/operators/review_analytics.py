@@ -371,3 +371,92 @@ b AS (SELECT a.product_id, a.review_date, a.n_reviews, coalesce(sum(p.n_reviews)
 SELECT product_id, review_date, n_reviews, CAST(n_before AS DOUBLE) / 30 AS trailing_mean
 FROM b WHERE n_reviews >= 3 AND 30 * n_reviews >= 5 * n_before
 """
+
+
+def rating_before_review(review: DataFrame) -> DataFrame:
+    """Every dated review with the review count and mean rating that its product and
+    its customer had up to the day before.
+
+    Shows whether earlier ratings sway later ones.  Running totals go over one row per
+    day, and reviews find theirs by product or customer and day, so a product with a
+    large share of all reviews is spread over its days.
+    """
+    dated = review.where(F.col("review_date").isNotNull()).select(
+        "product_id", "customer_id", "review_date", "rating")
+
+    def earlier(key: str, prefix: str) -> DataFrame:
+        daily = dated.groupBy(key, "review_date").agg(
+            F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"),
+            F.sum("rating").alias("_sum"))
+        before = Window.partitionBy(key).orderBy("review_date").rowsBetween(
+            Window.unboundedPreceding, -1)
+        totals = daily.select(key, "review_date", *(
+            F.sum(c).over(before).alias(c) for c in ("_n", "_rated", "_sum")))
+        return totals.select(key, "review_date", F.coalesce("_n", F.lit(0)).alias(f"{prefix}_reviews"),
+                             _mean("_sum", "_rated").alias(f"{prefix}_avg"))
+
+    return (dated.join(earlier("product_id", "product"), ["product_id", "review_date"])
+            .join(earlier("customer_id", "customer"), ["customer_id", "review_date"])
+            .select("product_id", "customer_id", "review_date", "rating", "product_reviews",
+                    "product_avg", "customer_reviews", "customer_avg"))
+
+
+RATING_BEFORE_REVIEW_SQL = """
+SELECT product_id, customer_id, review_date, rating,
+       count(*) OVER p AS product_reviews, avg(rating) OVER p AS product_avg,
+       count(*) OVER c AS customer_reviews, avg(rating) OVER c AS customer_avg
+FROM product_review WHERE review_date IS NOT NULL
+WINDOW p AS (PARTITION BY product_id ORDER BY review_date
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+       c AS (PARTITION BY customer_id ORDER BY review_date
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+
+def salesrank_vs_rating(product: DataFrame, review: DataFrame, ranks_per_task: int = 1 << 16) -> DataFrame:
+    """Review count and mean rating of each product group's sales-rank tenths.
+
+    Decile 1 sells best; equal ranks share a decile.  Products are first added up by
+    rank.  How many sell better is then a running total in blocks of ``ranks_per_task``
+    ranks, so that no task needs to order a whole group.
+    """
+    per_product = review.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.count("rating").alias("_rated"),
+        F.sum("rating").alias("_sum"))
+    ranks = (product.where((F.col("salesrank") >= 1) & F.col("id").isNotNull())
+             .groupBy("product_group", "id").agg(F.min("salesrank").alias("salesrank"))
+             .join(per_product, F.col("id") == F.col("product_id"), "left")
+             .groupBy("product_group", "salesrank").agg(
+                 F.count(F.lit(1)).alias("_n"), F.sum("_reviews").alias("_reviews"),
+                 F.sum("_rated").alias("_rated"), F.sum("_sum").alias("_sum"))
+             .withColumn("_block", F.floor(F.col("salesrank") / ranks_per_task)))
+    group = Window.partitionBy("product_group")
+    blocks = ranks.groupBy("product_group", "_block").agg(F.sum("_n").alias("_n")).select(
+        F.col("product_group").alias("_g"), F.col("_block").alias("_b"),
+        F.sum("_n").over(group).alias("_all"),
+        (F.sum("_n").over(group.orderBy("_block")) - F.col("_n")).alias("_before"))
+    inside = Window.partitionBy("product_group", "_block").orderBy("salesrank")
+    return (ranks.withColumn("_inside", F.sum("_n").over(inside))
+            .join(blocks, F.col("product_group").eqNullSafe(F.col("_g")) & (F.col("_block") == F.col("_b")))
+            .withColumn("decile", (F.expr("10 * (_before + _inside - _n) div _all") + 1).cast("int"))
+            .groupBy("product_group", "decile").agg(
+                F.sum("_n").alias("n_products"), F.min("salesrank").alias("min_salesrank"),
+                F.max("salesrank").alias("max_salesrank"),
+                F.coalesce(F.sum("_reviews"), F.lit(0)).alias("n_reviews"),
+                F.sum("_rated").alias("_rated"), F.sum("_sum").alias("_sum"))
+            .withColumn("avg_rating", _mean("_sum", "_rated")).drop("_rated", "_sum"))
+
+
+SALESRANK_VS_RATING_SQL = """
+WITH p AS (SELECT product_group, id, min(salesrank) AS salesrank FROM catalog_product
+           WHERE salesrank >= 1 GROUP BY ALL),
+d AS (SELECT *, (10 * (rank() OVER (PARTITION BY product_group ORDER BY salesrank) - 1))
+                // count(*) OVER (PARTITION BY product_group) + 1 AS decile FROM p),
+r AS (SELECT product_id, count(*) AS n, count(rating) AS rated, sum(rating) AS total
+      FROM product_review GROUP BY 1)
+SELECT product_group, CAST(decile AS INTEGER) AS decile, count(*) AS n_products,
+       min(salesrank) AS min_salesrank, max(salesrank) AS max_salesrank,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_reviews,
+       CAST(sum(total) AS DOUBLE) / nullif(sum(rated), 0) AS avg_rating
+FROM d LEFT JOIN r ON product_id = id GROUP BY ALL
+"""

@@ -72,3 +72,12 @@ def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.review_bursts(read_table(spark, tables_dir, REVIEW))
+
+
+def rating_before_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rating_before_review(read_table(spark, tables_dir, REVIEW))
+
+
+def salesrank_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.salesrank_vs_rating(read_table(spark, tables_dir, PRODUCT),
+                                 read_table(spark, tables_dir, REVIEW))

@@ -23,6 +23,8 @@ CASES = [
     (jobs.customer_id_near_matches, A.CUSTOMER_ID_NEAR_MATCHES_SQL),
     (jobs.reviewer_rating_bias, A.REVIEWER_RATING_BIAS_SQL),
     (jobs.review_bursts, A.REVIEW_BURSTS_SQL),
+    (jobs.rating_before_review, A.RATING_BEFORE_REVIEW_SQL),
+    (jobs.salesrank_vs_rating, A.SALESRANK_VS_RATING_SQL),
 ]
 
 
@@ -62,3 +64,9 @@ def test_duplicate_titles_on_tables(spark, odd_dir):
     df = jobs.duplicate_titles(spark, odd_dir)
     assert df.columns == ["title_key", "n_products", "min_id", "max_id"]
     assert df.where(F.col("n_products") < 2).count() == 0
+
+
+def test_salesrank_deciles_do_not_depend_on_blocks(spark, small_dir):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("catalog_product", "product_review")]
+    _, rows = duck(small_dir, A.SALESRANK_VS_RATING_SQL)
+    assert_same_rows(A.salesrank_vs_rating(*tables, ranks_per_task=100), rows)
