@@ -3,10 +3,15 @@
 Equal shingle sets are merged first, so copies cost nothing more.  Every other set gets
 a signature, and its parts are sorted in TREES different orders.  Sets with similar
 contents share long prefixes there and stand side by side; where a region is crowded,
-the neighbours of a set are those that share a longer prefix.  Each set is therefore
+the neighbours of a set are those that share a longer prefix.  Each set is first
 compared with a few neighbours, however many sets resemble it.  Similarities are
 confirmed on whole sets, nearest neighbours first; other pairs are only compared if
 they would join two groups.
+
+An original can have more edited copies than it has neighbours, and these need not
+resemble each other.  Where more sets share a prefix than neighbours were compared, all
+of them are therefore compared with the sets that have most links there, until that
+adds no link.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from shelfwise.llm.hashing import mixed, prefix_hashes, span_hashes, words_in
 TREES, DEPTH, LEAST_DEPTH = 20, 8, 3
 HASHES = 64
 NEIGHBOURS = 5
+# Sets of different groups that all others in a crowded region are compared with at a time.
+CENTRES = 4
 SIMILAR_PERCENT = 80
 SET_BYTES, PART_BYTES = 16, 2
 _random = np.random.default_rng(7)
@@ -192,6 +199,79 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         "a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def crowded_regions(sets: DataFrame) -> DataFrame:
+    """Stored (region, set_key) of regions where neighbours alone leave pairs out.
+
+    A region holds the sets with equal first LEAST_DEPTH parts in one order.
+    """
+    places = sets.select("set_key", F.explode(F.array(*(
+        F.xxhash64(F.lit(tree), *(F.expr(f"substring(signature, {part * PART_BYTES + 1}, {PART_BYTES})")
+                                  for part in order[:LEAST_DEPTH].tolist()))
+        for tree, order in enumerate(_orders)))).alias("region"))
+    crowded = places.groupBy("region").count().where(F.col("count") > NEIGHBOURS + 1)
+    return stored(places.join(crowded.select("region"), "region"), "crowded-regions")
+
+
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose signatures rule out ``percent`` percent.
+
+    Equal parts of two signatures are binomial; six deviations below the mean are
+    allowed.
+    """
+    share = percent / 100
+    least = HASHES * share - 6 * (HASHES * share * (1 - share)) ** 0.5
+
+    def compare(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[f"_{c}"].to_pylist()), ">u2").reshape(-1, HASHES)
+                    for c in "ab")
+            near = pa.array((a == b).sum(axis=1) >= least)
+            yield pa.RecordBatch.from_arrays([batch[c].filter(near) for c in "ab"], ["a", "b"])
+
+    def side(name):
+        return sets.select(F.col("set_key").alias(name), F.col("signature").alias(f"_{name}"))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "_a", "_b").mapInArrow(
+        compare, "a binary, b binary")
+
+
+def linked_by_centres(sets: DataFrame, links: DataFrame, texts: DataFrame, width: int,
+                      percent: int) -> DataFrame:
+    """Groups (node, label) of ``links`` and of the links that crowded regions add.
+
+    In each round the sets with most links in a region, one of a group, are compared with
+    all sets there that belong to other groups.  None is taken twice in a region.
+    """
+    groups, regions, taken = components(links), crowded_regions(sets), None
+    while True:
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+            F.count("*").alias("degree"))
+        placed = regions.join(groups.join(degrees, "node").withColumnRenamed("node", "set_key"),
+                              "set_key", "left").select(
+            "region", "set_key", F.coalesce("label", "set_key").alias("label"), "degree")
+        split = placed.groupBy("region").agg(
+            F.min("label").alias("_least"), F.max("label").alias("_most")).where("_least != _most")
+        placed = stored(placed.join(split.select("region"), "region"), "region-members")
+        free = placed.where("degree IS NOT NULL")
+        if taken is not None:
+            free = free.join(taken, ["region", "set_key"], "left_anti")
+        best = Window.partitionBy("region").orderBy(F.desc("_best"))
+        centres = stored(free.groupBy("region", "label").agg(
+            F.max(F.struct("degree", "set_key")).alias("_best"))
+            .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= CENTRES)
+            .select("region", F.col("_best.set_key").alias("centre"),
+                    F.col("label").alias("_group")), "region-centres")
+        met = placed.join(centres, "region").where("label != _group").select(
+            F.col("set_key").alias("a"), F.col("centre").alias("b")).distinct()
+        more = stored(confirmed(alike(met, sets, percent), texts, width, percent), "links")
+        if more.isEmpty():
+            return groups
+        links = links.unionByName(more)
+        groups = components(links)
+        tried = centres.select("region", F.col("centre").alias("set_key"))
+        taken = tried if taken is None else taken.unionByName(tried)
+
+
 @stored_result("duplicate-groups")
 def near_duplicate_groups(docs: DataFrame, width: int = 5,
                           percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -224,8 +304,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5,
              .join(label("b"), "b", "left")
              .where(F.coalesce("_a", "a") != F.coalesce("_b", "b")))
     more = stored(confirmed(apart, texts, width, percent), "links")
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    groups = linked_by_centres(sets, links.unionByName(more), texts, width, percent)
     named = sets.join(groups, F.col("set_key") == F.col("node"), "left").select(
         "set_key", F.coalesce("label", "set_key").alias("label"), "doc_id", "row_key")
     least = named.groupBy("label").agg(F.min(F.struct("doc_id", "row_key")).alias("_first"))

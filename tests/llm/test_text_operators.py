@@ -100,6 +100,21 @@ def test_near_duplicate_groups_match_all_pairs(spark, odd_rows, width):
     assert Counter(map(tuple, got)) == Counter(expected)
 
 
+def test_an_original_keeps_thousands_of_copies_that_differ_from_each_other(spark):
+    """Each copy has 20 other words of 400, so two copies share less than 80 %."""
+    original = [f"w{k}" for k in range(400)]
+    rows = [(0, " ".join(original), "a")]
+    for copy in range(1, 5001):
+        edited, pick = original.copy(), random.Random(copy)
+        for nth in range(20):
+            edited[20 * nth + pick.randrange(2, 18)] = f"c{copy}x{nth}"
+        rows.append((copy, " ".join(edited), "a"))
+    first, second = (shingles(rows[k][1], 2) for k in (1, 2))
+    assert 100 * len(first & second) < 80 * len(first | second)
+    got = near_duplicates.near_duplicate_groups(frame(spark, rows), width=2)
+    assert got.where("component_id != 0 OR kept != (doc_id = 0)").isEmpty()
+
+
 def test_one_document_of_each_group_stays(spark, odd_rows):
     left = near_duplicates.one_of_each_group(frame(spark, odd_rows), width=2)
     ids = sorted((r.doc_id for r in left.collect()), key=lambda i: (i is None, i))
