@@ -14,6 +14,9 @@ from shelfwise.llm import mixing, near_duplicates, packing, quality, repeated_pa
 from shelfwise.llm.common import DOCUMENT_COLUMNS, documents, stored
 from shelfwise.llm.tokens import tokenizer_file
 
+# Shared passages of more than 50 words are cut.
+SHARED_WORDS = 51
+
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labels table calls poor."""
@@ -29,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that several documents share out of all of them."""
-    left = repeated_passages.without_repeats(docs.select(*DOCUMENT_COLUMNS))
+    left = repeated_passages.without_repeats(docs.select(*DOCUMENT_COLUMNS), SHARED_WORDS)
     return (left.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text"))
                             .otherwise(F.col("text")))
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))

@@ -11,6 +11,10 @@ that agree at the anchor but not throughout, where a passage begins or ends.  Th
 suffixes that start in them are merge-sorted: a binary search over prefix hashes finds
 how far two suffixes agree, and the next byte orders them.  Neighbours that agree for
 PASSAGE bytes are verified byte by byte and give the exact borders.
+
+Passages can also be measured in words.  A text is then searched a second time as a
+string of codes, one for each short run of words, so that a passage of the wanted number
+of words is PASSAGE bytes of codes.
 """
 
 from __future__ import annotations
@@ -23,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, keyed, slices, stored, stored_result
-from shelfwise.llm.hashing import INVERSE, powers, prefix_hashes, span_hashes
+from shelfwise.llm.hashing import INVERSE, mixed, powers, prefix_hashes, span_hashes, words_in
 
 PASSAGE, GRAM = 400, 100
+CODE_BYTES = 8
+CODES = PASSAGE // CODE_BYTES
 PLACE_BITS = np.uint64(28)
 # Anchors with more different stretches than this are compared by all tasks together.
 STRETCHES_PER_TASK = 10_000
+_JOIN = np.uint64(0x2545F4914F6CDD1D)
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,7 +75,41 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
             span_hashes(prefix, starts, stops + PASSAGE))
 
 
-def all_anchors(docs: DataFrame) -> DataFrame:
+def word_codes(texts: list[bytes], run: int) -> list[bytes]:
+    """Every text as codes of CODE_BYTES bytes, one for each ``run`` neighbouring words."""
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    starts, ends = words_in(data)
+    words = span_hashes(prefix_hashes(data), starts, ends)
+    count = max(0, len(words) - run + 1)
+    codes = np.zeros(count, np.uint64)
+    for k in range(run):
+        codes = codes * _JOIN + words[k:k + count]
+    codes = mixed(codes)
+    upto = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist()
+    return [codes[a:max(a, b - run + 1)].tobytes() for a, b in zip([0, *upto], upto)]
+
+
+def word_places(text: bytes, spans, run: int) -> list[tuple[int, int]]:
+    """Where the words of spans of codes stand in their text, in bytes."""
+    if not spans:
+        return []
+    starts, ends = words_in(np.frombuffer(text, np.uint8))
+    return [(int(starts[-(-s["start"] // CODE_BYTES)]), int(ends[s["stop"] // CODE_BYTES + run - 2]))
+            for s in spans]
+
+
+def coded(docs: DataFrame, run: int) -> DataFrame:
+    """(row_key, text) with the words' codes as text."""
+    def encode(batches):
+        for batch in slices(batches, "text"):
+            codes = word_codes(batch["text"].cast(pa.binary()).to_pylist(), run)
+            yield pa.RecordBatch.from_arrays([batch["row_key"], pa.array(codes, pa.binary())],
+                                             ["row_key", "text"])
+
+    return keyed(docs).select("row_key", "text").mapInArrow(encode, "row_key long, text binary")
+
+
+def all_anchors(texts: DataFrame) -> DataFrame:
     """Stored (row_key, first, last, lead, anchor, stretch) of all texts' anchors."""
     def find(batches):
         for batch in slices(batches, "text"):
@@ -80,7 +121,7 @@ def all_anchors(docs: DataFrame) -> DataFrame:
                  pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64))],
                 ["row_key", "first", "last", "lead", "anchor", "stretch"])
 
-    return stored(keyed(docs).select("row_key", "text").mapInArrow(
+    return stored(texts.mapInArrow(
         find, "row_key long, first int, last int, lead short, anchor long, stretch long"), "anchors")
 
 
@@ -232,9 +273,9 @@ def borders(stretches: DataFrame) -> DataFrame:
 
 
 @stored_result("repeated-spans")
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Stored (row_key, spans): where each text's bytes stand elsewhere as well."""
-    found = all_anchors(docs)
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Stored (row_key, spans): where the bytes of each (row_key, text) stand elsewhere as well."""
+    found = all_anchors(texts)
     stretches = stored(found.groupBy("anchor", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "last", "lead")).alias("_one")
     ).select("anchor", "stretch", "copies", "_one.*"), "stretches")
@@ -245,8 +286,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                        .where("stretches > 1"), "differing-anchors")
     places = stretches.join(differing, "anchor").groupBy("row_key").agg(F.collect_list(F.struct(
         "anchor", "stretches", "first", "last", "lead")).alias("places"))
-    cut = keyed(docs).select("row_key", F.encode("text", "UTF-8").alias("text")).dropDuplicates(
-        ["row_key"]).join(places, "row_key").select("row_key", F.inline(F.expr(f"""
+    cut = texts.dropDuplicates(["row_key"]).join(places, "row_key").select("row_key", F.inline(F.expr(f"""
             transform(places, p -> named_struct(
               'anchor', p.anchor, 'stretches', p.stretches, 'first', p.first, 'lead', p.lead,
               'bytes', substring(text, p.first + 1, p.last - p.first + {PASSAGE})))""")))
@@ -255,30 +295,41 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with ``kept_text``, n_bytes, n_removed, n_spans and kept_sha256.
 
     Texts are UTF-8 bytes, null ones empty.  All bytes that lie in a string of PASSAGE
     bytes with another start anywhere are removed, whichever copy comes first.  Equal
-    rows are copies of each other.  kept_sha256 covers the exact bytes; where a cut falls
+    rows are copies of each other.  With ``words``, CODES at least, passages of that many
+    words are removed too, however short; white space may differ in them.  kept_sha256 covers the exact bytes; where a cut falls
     inside a character, kept_text leaves out the rest of it.
     """
-    spans = repeated_spans(docs)
+    if words is not None and words < CODES:
+        raise ValueError(f"words must be {CODES} or more")
+    run = (words or CODES) - CODES + 1
+    spans = repeated_spans(keyed(docs).select("row_key", F.encode("text", "UTF-8").alias("text")))
     fields = docs.schema.fields
     names = [f"c{k}" for k in range(len(fields))]
     rows = docs.select(*(F.col(f"`{f.name}`").alias(n) for f, n in zip(fields, names)),
                        F.coalesce("text", F.lit("")).alias("body"),
                        F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
                        .alias("row_key")).join(spans, "row_key", "left")
+    if words is None:
+        rows = rows.withColumn("word_spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    else:
+        rows = rows.join(repeated_spans(coded(docs, run)).withColumnRenamed("spans", "word_spans"),
+                         "row_key", "left")
 
     def remove(batches):
         for batch in slices(batches, "body"):
             kept, numbers = [], []
-            for text, found in zip(batch["body"].cast(pa.binary()).to_pylist(),
-                                   batch["spans"].to_pylist()):
+            for text, found, in_words in zip(batch["body"].cast(pa.binary()).to_pylist(),
+                                             batch["spans"].to_pylist(),
+                                             batch["word_spans"].to_pylist()):
                 parts, at, runs = [], 0, 0
                 removed_to = -1
-                for start, stop in sorted((s["start"], s["stop"]) for s in found or ()):
+                for start, stop in sorted([*((s["start"], s["stop"]) for s in found or ()),
+                                           *word_places(text, in_words, run)]):
                     if start > removed_to:
                         parts.append(text[at:start])
                         runs += 1
@@ -294,7 +345,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{n} {f.dataType.simpleString()}" for f, n in zip(fields, names))
     added = ("kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    return rows.select(*names, "body", "spans").mapInArrow(
+    return rows.select(*names, "body", "spans", "word_spans").mapInArrow(
         remove, f"{schema}, kept_text string, n_bytes long, n_removed long, n_spans long, "
                 "kept_sha256 string").select(
         *(F.col(n).alias(f.name) for f, n in zip(fields, names) if f.name not in added), *added)

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfwise.llm import (common, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
                            token_files, tokens, warc)
 from shelfwise.session import fresh_work_dir
@@ -75,6 +76,20 @@ def test_common_anchors_give_the_same_borders(spark, odd_rows, monkeypatch):
     assert Counter(few) == Counter(many)
 
 
+def test_the_pipeline_cuts_shared_passages_of_51_words(spark):
+    shared, short = (" ".join(prose(seed, n).split()) for seed, n in ((20, 51), (21, 50)))
+    assert len(shared) < repeated_passages.PASSAGE
+    around = [prose(seed, 30) for seed in range(22, 28)]
+    rows = [(1, f"{around[0]} {shared} {around[1]}", "a"),
+            (2, f"{around[2]} {shared.replace(' ', chr(10), 3)} {around[3]} {short}", "a"),
+            (3, f"{short} {around[4]}", "a"), (4, "x" * 500 + " " + around[5], "a"),
+            (5, "x" * 500, "a"), (6, "", "a"), (7, None, "a")]
+    left = corpus_pipeline.cut_repeated_passages(spark, frame(spark, rows), "")
+    assert {r.doc_id: (r.text or "").split() for r in left.collect()} == {
+        1: f"{around[0]} {around[1]}".split(), 2: f"{around[2]} {around[3]} {short}".split(),
+        3: f"{short} {around[4]}".split(), 4: around[5].split(), 5: [], 6: [], 7: []}
+
+
 def shingles(text, width):
     found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if len(found) < width:
