@@ -290,6 +290,17 @@ def test_licenses_are_told_apart_by_wording(spark):
     assert got == {(1, "Apache-2.0"), (2, "GPL-2.0"), (7, "MIT")}
 
 
+def test_notices_wrapped_over_lines_are_found():
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:\n")
+    gpl = "This work is licensed under the GNU General\nPublic License, version\n3.\n"
+    for name, text in (("MIT", mit), ("BSD-3-Clause", bsd), ("GPL-3.0", gpl)):
+        assert [f[0] for f in licenses.licenses_in(f"First.\n{text}Last.")] == [name]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     name = tokens.tokenizer_file("byte_bpe_50k.json")
