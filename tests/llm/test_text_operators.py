@@ -301,6 +301,14 @@ def test_notices_wrapped_over_lines_are_found():
         assert [f[0] for f in licenses.licenses_in(f"First.\n{text}Last.")] == [name]
 
 
+def test_every_license_of_a_document_is_reported(spark):
+    both = ("Released under the MIT License.", "Licensed under the Apache License, Version 2.0.")
+    text = " ".join((*both, both[0]))
+    got = licenses.find_licenses(frame(spark, [(1, text, "a")])).collect()
+    assert [(r.license, text[r.start:r.start + r.length]) for r in got] == [
+        ("MIT", both[0]), ("Apache-2.0", both[1]), ("MIT", both[0])]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     name = tokens.tokenizer_file("byte_bpe_50k.json")
