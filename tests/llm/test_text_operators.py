@@ -309,6 +309,31 @@ def test_every_license_of_a_document_is_reported(spark):
         ("MIT", both[0]), ("Apache-2.0", both[1]), ("MIT", both[0])]
 
 
+def test_usual_wordings_headers_and_full_texts_are_known():
+    for name, text in (
+            ("MIT", "Licensed under the MIT License."), ("GPL-3.0", "It is available under the GPLv3."),
+            ("Apache-2.0", "Distributed under the terms of the Apache License 2.0"),
+            ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0-or-later")):
+        assert [f[0] for f in licenses.licenses_in(text)] == [name]
+    header = ("modify it under the terms of the GNU General Public License as published by\n"
+              "the Free Software Foundation, either version {} of the License, or\n"
+              "(at your option) any later version.\n\n"
+              "This program is distributed in the hope that it will be useful,\n"
+              "but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+              "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n"
+              "GNU General Public License for more details.\n\n"
+              "You should have received a copy of the GNU General Public License\n"
+              "along with this program.  If not, see <https://www.gnu.org/licenses/>.\n")
+    for version in "23":
+        text = "This program is free software: you can redistribute it and/or\n" + header.format(version)
+        assert [f[0] for f in licenses.licenses_in(text)] == [f"GPL-{version}.0"]
+    for name, text, _ in licenses.templates():
+        found = licenses.licenses_in(f"Before.\n\n{text}\n\nAfter.")
+        assert [(f[0], f[4]) for f in found] == [(name, [])], text[:80]
+    for text in ("They like the MIT License.", "Licensed under the Apache License, Version 1.1."):
+        assert not licenses.licenses_in(text)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     name = tokens.tokenizer_file("byte_bpe_50k.json")
