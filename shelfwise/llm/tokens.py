@@ -9,6 +9,7 @@ and only new ones reach the tokenizer.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -23,8 +24,6 @@ STOPS = ",."
 # A space with white space on both sides lies inside a run that the patterns
 # treat as a whole; such texts are tokenized uncut.
 _INSIDE_RUN = re.compile(r"\s \s")
-# Words that can't share a text with others.
-_ALONE = re.compile(rf"^\s|\s$|{BETWEEN}")
 _encoders: dict[str, "WordCachedEncoder"] = {}
 
 
@@ -59,26 +58,37 @@ class WordCachedEncoder:
             found += [ids[a:b] for a, b in zip(starts, (ends - mark.nbytes).tolist())]
         return found
 
+    def vocabulary(self) -> dict[str, int]:
+        return self._tokenizer.get_vocab(with_added_tokens=True)
+
+    def after_space(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words as they stand after a space, each worked out anew."""
+        # A letter never shares a token with a full stop or comma after it.
+        stems = {w: stem for w in words if w[-1:] in STOPS and (stem := w.rstrip(STOPS))[-1:].isalpha()}
+        whole = (words - stems.keys()) | set(stems.values()).difference(self._after_space)
+        # Words that can't share a text with others.
+        alone = [w for w in whole if not w or w.strip() != w or BETWEEN in w]
+        ids = dict(zip(alone, self._ids([" " + w for w in alone])))
+        whole.difference_update(alone)
+        ids.update(zip(whole, self._word_ids(list(whole))))
+        ends = list({w[len(stem):] for w, stem in stems.items()})
+        end_ids = dict(zip(ends, self._ids(ends)))
+        known = self._after_space
+        for word, stem in stems.items():
+            ids[word] = (ids.get(stem) or known[stem]) + end_ids[word[len(stem):]]
+        return ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cache = self._after_space
         if len(cache) > CACHED_WORDS:
-            cache.clear()
+            for word in list(itertools.islice(cache, CACHED_WORDS // 2)):
+                del cache[word]
         split = [None if _INSIDE_RUN.search(t) else t.split(" ") for t in texts]
         words = set()
         for parts in split:
             if parts:
                 words.update(parts[1:])
-        new = words.difference(cache)
-        # A letter never shares a token with a full stop or comma after it.
-        stems = {w: stem for w in new if w[-1:] in STOPS and (stem := w.rstrip(STOPS))[-1:].isalpha()}
-        needed = (new - stems.keys()) | set(stems.values()).difference(cache)
-        alone = [w for w in needed if _ALONE.search(w) or not w]
-        cache.update(zip(alone, self._ids([" " + w for w in alone])))
-        needed.difference_update(alone)
-        cache.update(zip(needed, self._word_ids(list(needed))))
-        ends = list({w[len(stem):] for w, stem in stems.items()})
-        end_ids = dict(zip(ends, self._ids(ends)))
-        cache.update({w: cache[stem] + end_ids[w[len(stem):]] for w, stem in stems.items()})
+        cache.update(self.after_space(words.difference(cache)))
         heads = iter(self._ids([t if parts is None else parts[0]
                                 for t, parts in zip(texts, split)]))
         encoded = [next(heads) if parts is None
