@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, list_array, slices, stored, stored_result, text_of
 from shelfwise.llm.perfect_hash import PerfectHash
-from shelfwise.llm.tokens import WordCachedEncoder, tokenizer_file
+from shelfwise.llm.tokens import tokenizer_file
 
 B_IDS = 1 << 17
 WORDS_KEPT = 300_000
@@ -44,6 +44,10 @@ SUMMED_AT_ONCE = 64
 _SPACE_IN_RUN = re.compile(r"(?:^|\s) ")
 _WORD_END = re.compile(r"(?<=\S) ")
 
+# How byte-level tokenizers split a text before merging bytes, and a token without bytes.
+WORD_PARTS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPECIAL = ("<|endoftext|>",)
+
 COUNT_SCHEMA = "shard int, node long, pairs array<long>, counts array<long>"
 SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 RESULT_SCHEMA = f"doc_id long, text string, {', '.join(f'{s} long' for s in SUMS)}, groups_sha256 string"
@@ -98,14 +102,22 @@ class PairCounts:
 
 @functools.cache
 def _tokenizers(a_file: str, b_file: str) -> tuple:
-    """Both tokenizers of this process, and the bytes and lengths of their tokens by id."""
+    """Both tokenizers of this process, and the bytes and lengths of their tokens by id.
+
+    In a byte-level vocabulary ids follow the order of merges, so they serve as ranks for
+    the tiktoken library, which is several times faster on single words.
+    """
     from sentencepiece import SentencePieceProcessor
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
 
-    a, b = WordCachedEncoder(a_file), SentencePieceProcessor(model_file=b_file)
     places = _byte_characters()
-    named = {i: token for token, i in a.vocabulary().items()}
-    spellings = [[bytes(map(places.__getitem__, named[i])) if places.keys() >= set(named[i])
-                  else named[i].encode() for i in range(len(named))],
+    named = Tokenizer.from_file(a_file).get_vocab(with_added_tokens=False)
+    ranks = {bytes(map(places.__getitem__, token)): i for token, i in named.items()
+             if places.keys() >= set(token) and token not in SPECIAL}
+    a = Encoding("words", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+    b = SentencePieceProcessor(model_file=b_file)
+    spellings = [sorted(ranks, key=ranks.__getitem__),
                  [_piece_bytes(b.id_to_piece(i)) for i in range(b.get_piece_size())]]
     return a, b, spellings, [np.array(list(map(len, of))) for of in spellings]
 
@@ -133,13 +145,11 @@ class WordAligner:
         return np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
 
     def _align(self, words: list[str]) -> None:
-        known = self._a.after_space(set(words))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4").astype(np.int64)]
-        sizes = [np.array([len(known[w]) // 4 for w in words], np.int64)]
         # An empty word is a space at the end of a text.
-        pieces = [p or [self._b.piece_to_id("▁")] for p in self._b.encode(words, num_threads=1)]
-        ids.append(np.fromiter(itertools.chain.from_iterable(pieces), np.int64))
-        sizes.append(np.array(list(map(len, pieces)), np.int64))
+        encoded = ([self._a.encode_ordinary(f" {w}") for w in words],
+                   [p or [self._b.piece_to_id("▁")] for p in self._b.encode(words, num_threads=1)])
+        ids = [np.fromiter(itertools.chain.from_iterable(of), np.int64) for of in encoded]
+        sizes = [np.array(list(map(len, of)), np.int64) for of in encoded]
         valid = self._spelled(words, ids, sizes)
         tokens = [i[np.repeat(valid, n)] for i, n in zip(ids, sizes)]
         sizes = [n * valid for n in sizes]

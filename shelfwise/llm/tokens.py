@@ -58,9 +58,6 @@ class WordCachedEncoder:
             found += [ids[a:b] for a, b in zip(starts, (ends - mark.nbytes).tolist())]
         return found
 
-    def vocabulary(self) -> dict[str, int]:
-        return self._tokenizer.get_vocab(with_added_tokens=True)
-
     def after_space(self, words: set[str]) -> dict[str, bytes]:
         """Ids of words as they stand after a space, each worked out anew."""
         # A letter never shares a token with a full stop or comma after it.
