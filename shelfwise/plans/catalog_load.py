@@ -40,7 +40,7 @@ def load_tables(catalog: Catalog, root: str, snapshot_id: str) -> DataFrame:
         report = I.violations_per_table(I.catalog_integrity_report(staged))
         violations = {r.table_name: int(r.violations) for r in report.collect()}
     clean = sum(violations.values()) == 0
-    if clean and not S.is_published(spark, root, snapshot_id):
+    if clean:
         S.publish(spark, root, snapshot_id)
     rows = [(name, df.count(), violations.get(name, 0), clean) for name, df in tables.items()]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
