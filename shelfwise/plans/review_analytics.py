@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import coordination as C
 from shelfwise.operators import review_analytics as A
 from shelfwise.sources.tables import CUSTOMER, PRODUCT, REVIEW, SIMILAR, read_table
 
@@ -81,3 +82,7 @@ def rating_before_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salesrank_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.salesrank_vs_rating(read_table(spark, tables_dir, PRODUCT),
                                  read_table(spark, tables_dir, REVIEW))
+
+
+def coordinated_reviewers(spark: SparkSession, tables_dir: str, min_products: int = 2) -> DataFrame:
+    return C.coordinated_reviewers(read_table(spark, tables_dir, REVIEW), min_products)

@@ -1,9 +1,13 @@
 """Review analytics compared with SQL, plus a brute-force title-key check."""
 
+import itertools
+import random
 import unicodedata
+from datetime import date
 
 import pytest
 
+from shelfwise.operators import coordination as C
 from shelfwise.operators import review_analytics as A
 from shelfwise.plans import review_analytics as jobs
 from tests.conftest import assert_same_rows, duck
@@ -25,6 +29,7 @@ CASES = [
     (jobs.review_bursts, A.REVIEW_BURSTS_SQL),
     (jobs.rating_before_review, A.RATING_BEFORE_REVIEW_SQL),
     (jobs.salesrank_vs_rating, A.SALESRANK_VS_RATING_SQL),
+    (jobs.coordinated_reviewers, C.COORDINATED_REVIEWERS_SQL),
 ]
 
 
@@ -70,3 +75,22 @@ def test_salesrank_deciles_do_not_depend_on_blocks(spark, small_dir):
     tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("catalog_product", "product_review")]
     _, rows = duck(small_dir, A.SALESRANK_VS_RATING_SQL)
     assert_same_rows(A.salesrank_vs_rating(*tables, ranks_per_task=100), rows)
+
+
+@pytest.mark.parametrize("min_products", [1, 2, 3])
+def test_crowds_are_compared_in_blocks(spark, monkeypatch, min_products):
+    monkeypatch.setattr(C, "BLOCK", 7)
+    pick = random.Random(min_products)
+    # Invented visits: one crowded product and day, and a few that the same customers share.
+    visits = [(f"c{k}", 1, date(2001, 1, 1)) for k in range(60)]
+    visits += [(f"c{pick.randrange(60)}", pick.randint(2, 12), date(2001, 1, pick.randint(1, 3)))
+               for _ in range(250)]
+    met = {}
+    for a, b in itertools.product(set(visits), repeat=2):
+        if a[0] < b[0] and a[1:] == b[1:]:
+            met.setdefault((a[0], b[0]), []).append(a[1:])
+    expected = [(*pair, len({p for p, _ in on}), min(d for _, d in on), max(d for _, d in on))
+                for pair, on in met.items() if len({p for p, _ in on}) >= min_products]
+    df = spark.createDataFrame(visits + visits[:9] + [("c1", 3, None)],
+                               "customer_id string, product_id long, review_date date")
+    assert sorted(map(tuple, C.coordinated_reviewers(df, min_products).collect())) == sorted(expected)
