@@ -14,13 +14,18 @@ _values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
+KEPT_POWERS = 1 << 20
+
+
 def powers(base: int, count: int) -> np.ndarray:
-    """base ** 0 .. base ** count, kept for the next call."""
+    """base ** 0 .. base ** count, or more; those of usual lengths are kept for the next call."""
     known = _powers.get(base)
     if known is None or len(known) <= count:
-        steps = np.full(max(count, 1 << 20) + 1, base, np.uint64)
+        steps = np.full(max(count, KEPT_POWERS) + 1, base, np.uint64)
         steps[0] = 1
-        known = _powers[base] = np.multiply.accumulate(steps)
+        known = np.multiply.accumulate(steps)
+        if count <= KEPT_POWERS:
+            _powers[base] = known
     return known
 
 

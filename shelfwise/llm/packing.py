@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, list_array, slices, stored, text_of
 from shelfwise.llm.token_files import with_ids_crc32
-from shelfwise.llm.tokens import ID_TYPE, encoder, tokenizer_file
+from shelfwise.llm.tokens import ID_TYPE, WordCachedEncoder, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 GRAIN = 8
@@ -130,8 +130,9 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches):
         part, rows, whole, seen = TaskContext.get().partitionId(), 0, 0, {}
+        encoder = WordCachedEncoder(tokenizer)
         for batch in slices(batches, "text"):
-            ids = [x + end for x in encoder(tokenizer).encode(batch["text"].to_pylist())]
+            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
             sizes = np.array([len(x) // ID_TYPE.itemsize for x in ids], np.int64)
             steps = -(-(sizes % SEQUENCE_TOKENS) // GRAIN)
             ranks = []

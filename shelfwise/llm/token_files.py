@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, list_array, slices, text_of
-from shelfwise.llm.tokens import ID_TYPE, encoder, tokenizer_file
+from shelfwise.llm.tokens import ID_TYPE, WordCachedEncoder, tokenizer_file
 from shelfwise.session import fresh_work_dir
 
 FILE_OPTIONS = {
@@ -45,8 +45,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches):
         part, start = TaskContext.get().partitionId(), 0
+        encoder = WordCachedEncoder(tokenizer)
         for batch in slices(batches, "text"):
-            ids = [x + end for x in encoder(tokenizer).encode(batch["text"].to_pylist())]
+            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
             sizes = np.array([len(x) // ID_TYPE.itemsize for x in ids], np.int64)
             ends = start + np.cumsum(sizes)
             tokens = list_array(np.frombuffer(b"".join(ids), np.int32), sizes, pa.int32())

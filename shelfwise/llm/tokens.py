@@ -3,12 +3,13 @@
 A tokenizer file spends most of its time on words it has seen before.  Its
 split patterns never join a non-space character with a following space, so a
 text may be cut before each single space and every piece tokenized on its own
-with the same result.  Pieces are looked up in a bounded per-process cache,
+with the same result.  Pieces are looked up in a bounded cache of the task,
 and only new ones reach the tokenizer.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import re
@@ -24,18 +25,16 @@ STOPS = ",."
 # A space with white space on both sides lies inside a run that the patterns
 # treat as a whole; such texts are tokenized uncut.
 _INSIDE_RUN = re.compile(r"\s \s")
-_encoders: dict[str, "WordCachedEncoder"] = {}
 
 
 class WordCachedEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit bytes."""
+    """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    Each task has an encoder of its own, so its words go when it ends.
+    """
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, path: str):
+        self._tokenizer = _tokenizer(path)
         self._after_space: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -96,11 +95,15 @@ class WordCachedEncoder:
         return encoded
 
 
-def encoder(path: str) -> WordCachedEncoder:
-    """This process's encoder for a tokenizer file, kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordCachedEncoder(path)
-    return _encoders[path]
+@functools.cache
+def _tokenizer(path: str):
+    """This process's tokenizer, loaded once."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

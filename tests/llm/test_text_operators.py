@@ -144,7 +144,7 @@ def test_cached_words_give_the_tokenizers_own_ids(name):
     texts = ["", " ", "a", "It's  two   gaps \n\n and a\ttab", "Don't, stop. Now.,", "é é.",
              "a\x02b \x02 c\x1c d", prose(8, 300), "x " + "y" * 300 + " z", "\n lead", "5. 6, 7.,"]
     for _ in range(2):
-        got = tokens.encoder(path).encode(texts)
+        got = tokens.WordCachedEncoder(path).encode(texts)
         want = [np.array(e.ids, tokens.ID_TYPE).tobytes()
                 for e in plain.encode_batch(texts, add_special_tokens=False)]
         assert got == want
@@ -184,7 +184,7 @@ def test_packing_places_every_token_once(spark, odd_rows):
         ends = [a + n for a, n in parts]
         assert [a for a, _ in parts] == [0, *ends[:-1]]
         assert ends[-1] <= packing.SEQUENCE_TOKENS
-    want = sum(len(x) // 4 + 1 for x in tokens.encoder(name).encode(
+    want = sum(len(x) // 4 + 1 for x in tokens.WordCachedEncoder(name).encode(
         [t or "" for _, t, _ in odd_rows]))
     assert sum(p.length for p in pieces) == want
 
