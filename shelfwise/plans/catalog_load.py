@@ -51,9 +51,9 @@ def jsonl_lines_to_catalog(lines: DataFrame, root: str, snapshot_id: str | None
 
     Lines that cannot be loaded are kept in the snapshot's ``quarantine`` table.
     """
-    sid = snapshot_id or S.snapshot_id_for([lines], "jsonl")
+    sid = S.attempt(lines.sparkSession, root, snapshot_id or S.snapshot_id_for([lines], "jsonl"))
     if not S.is_published(lines.sparkSession, root, sid):
-        REC.quarantine(lines).write.mode("overwrite").parquet(
+        REC.quarantine(lines).write.parquet(
             f"{S.snapshot_dir(root, sid)}/quarantine")
     return load_tables(N.build_catalog(REC.read_records(lines)), root, sid)
 
@@ -64,7 +64,7 @@ def dump_lines_to_catalog(lines: DataFrame, root: str, snapshot_id: str | None =
     Review lines become review rows directly, so a product with very many reviews
     is never one row.
     """
-    sid = snapshot_id or S.snapshot_id_for([lines], "dump")
+    sid = S.attempt(lines.sparkSession, root, snapshot_id or S.snapshot_id_for([lines], "dump"))
     classified = D.classify_lines(lines)
     records = D.nested_records(classified.where("NOT kind <=> 'review'"))
     catalog = N.build_catalog(REC.records_from_dump(records), D.extract_reviews(classified))
@@ -108,7 +108,7 @@ def write_records_jsonl(nested: DataFrame, out_path: str) -> None:
             r["review_date"].alias("_date"), r["customer_id"], r["rating"], r["votes"],
             r["helpful"])).alias("reviews"),
         "review_stats", "extra")
-    out.write.mode("overwrite").json(out_path)
+    out.write.json(out_path)
 
 
 def read_records_jsonl(spark: SparkSession, path: str) -> DataFrame:

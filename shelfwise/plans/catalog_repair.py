@@ -24,12 +24,13 @@ def publish_repaired(catalog: Catalog, root: str, snapshot_id: str | None = None
     Nothing is published if the check still finds a violation.
     """
     spark = catalog.product.sparkSession
-    snapshot_id = snapshot_id or S.snapshot_id_for(list(catalog.tables().values()), "repair")
+    snapshot_id = S.attempt(spark, root, snapshot_id or S.snapshot_id_for(
+        list(catalog.tables().values()), "repair"))
     removed_dir = f"{S.snapshot_dir(root, snapshot_id)}/quarantine"
     if not S.is_published(spark, root, snapshot_id):
         kept, removed = repair(catalog)
         for role, rows in removed.items():
-            rows.write.mode("overwrite").parquet(f"{removed_dir}/{BUILT_NAMES[role]}")
+            rows.write.parquet(f"{removed_dir}/{BUILT_NAMES[role]}")
         staged = S.stage_catalog(kept, root, snapshot_id)
         if not catalog_integrity_report(staged).isEmpty():
             raise RuntimeError(f"snapshot {snapshot_id} still breaks constraints and is not published")

@@ -119,7 +119,8 @@ def test_dump_load_equals_tables_built_from_whole_records(spark, odd_dir, tmp_pa
     dump = read_table(spark, odd_dir, "dump_lines")
     L.dump_lines_to_catalog(dump, str(tmp_path), "one").collect()
     whole = N.build_catalog(REC.records_from_dump(D.nested_records(D.classify_lines(dump))))
+    [written] = S.list_dirs(spark, f"{tmp_path}/snapshots")
     for name, df in whole.tables().items():
-        got = spark.read.parquet(f"{S.snapshot_dir(str(tmp_path), 'one')}/{name}")
+        got = spark.read.parquet(f"{S.snapshot_dir(str(tmp_path), written)}/{name}")
         assert canon([tuple(map(repr, r)) for r in got.select(*df.columns).collect()]) == \
             canon([tuple(map(repr, r)) for r in df.collect()])
