@@ -11,6 +11,7 @@ chunks.
 from __future__ import annotations
 
 import zlib
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ CHUNK_BYTES = 16 << 10
 RECORDS_PER_FILE = 500
 LEAST_SHARED_BYTES = 1000
 BREAK = b"\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              b"Transfer-Encoding: chunked\r\n\r\n")
 
@@ -62,34 +64,37 @@ def record(kind: str, record_id: str, block: bytes, **fields) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + BREAK + block
 
 
-def page_records(page_id, url, uid: int, payload: bytes, digest: str, original) -> list[bytes]:
+def page_records(page_id, url, uid: int, payload: bytes, digest: str, original, date: str) -> list[bytes]:
     """The records of one page: a revisit, or a response and its continuations."""
     name = f"urn:page:{uid}"
-    fields = {"WARC_Target_URI": quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url else None,
+    response = "application/http; msgtype=response"
+    fields = {"WARC_Date": date, "WARC_Target_URI": quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url else None,
               "Page_ID": page_id, "WARC_Payload_Digest": f"sha1:{digest}"}
     if original is not None:
-        return [record("revisit", name, b"", WARC_Refers_To=f"<urn:page:{original}>", **fields)]
+        return [record("revisit", name, b"", WARC_Profile=REVISIT_PROFILE, WARC_Refers_To=f"<urn:page:{original}>", **fields)]
     block = HTTP_HEAD + chunked(payload)
     parts = [block[i:i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     if len(parts) == 1:
-        return [record("response", name, block, **fields)]
-    records = [record("response", name, parts[0], WARC_Segment_Number=1, **fields)]
+        return [record("response", name, block, Content_Type=response, **fields)]
+    records = [record("response", name, parts[0], Content_Type=response, WARC_Segment_Number=1, **fields)]
     for number, part in enumerate(parts[1:], 2):
         total = len(block) if number == len(parts) else None
-        records.append(record("continuation", f"{name}:{number}", part,
+        records.append(record("continuation", f"{name}:{number}", part, WARC_Date=date,
                               WARC_Segment_Origin_ID=f"<{name}>", WARC_Segment_Number=number,
                               WARC_Segment_Total_Length=total))
     return records
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None:
     """Write (page_id, url, html) rows as gzip-compressed archive files.
 
     Null html is an empty payload, null urls and page ids are left out of the
     record.  Among equal payloads of LEAST_SHARED_BYTES or more, the largest
-    page_id keeps the payload; repeated rows are separate pages.  Records are rows
+    page_id keeps the payload; repeated rows are separate pages.  All records carry
+    ``date`` (like 2006-06-30T12:00:00Z), by default the time of writing.  Records are rows
     of Spark's text writer, whose line separator is the blank lines between records.
     """
+    date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = (pages.select("page_id", "url", payload.alias("payload"))
             .withColumn("uid", F.monotonically_increasing_id())
@@ -104,7 +109,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     def write(batches):
         for batch in slices(batches, "payload"):
-            records = [r for row in batch.to_pylist() for r in page_records(**row)]
+            records = [r for row in batch.to_pylist() for r in page_records(**row, date=date)]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     (rows.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
