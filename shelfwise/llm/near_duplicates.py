@@ -10,8 +10,9 @@ they would join two groups.
 
 An original can have more edited copies than it has neighbours, and these need not
 resemble each other.  Where more sets share a prefix than neighbours were compared, all
-of them are therefore compared with the sets that have most links there, until that
-adds no link.
+of them are therefore compared with the sets that have most links there.  Sets of such
+regions that are still in different groups are then compared wherever they share one of
+their rarest shingles, which every similar pair does.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ HASHES = 64
 NEIGHBOURS = 5
 # Sets of different groups that all others in a crowded region are compared with at a time.
 CENTRES = 4
+# Links for each set still apart from others in its region, up to which a round of centres is the last.
+FEW_LINKS = 0.01
 SIMILAR_PERCENT = 80
 SET_BYTES, PART_BYTES = 16, 2
 _random = np.random.default_rng(7)
@@ -235,20 +238,44 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compare, "a binary, b binary")
 
 
-def linked_by_centres(sets: DataFrame, links: DataFrame, texts: DataFrame, width: int,
-                      percent: int) -> DataFrame:
-    """Groups (node, label) of ``links`` and of the links that crowded regions add.
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (node, label) after joining those that (a, b) ``links`` connect.
+
+    Whole groups are joined, so of all links between two groups one is followed.
+    """
+    def side(name):
+        return groups.select(F.col("node").alias(name), F.col("label").alias(f"_{name}"))
+
+    between = links.join(side("a"), "a", "left").join(side("b"), "b", "left").select(
+        F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).where("a != b")
+    joined = components(between).select(F.col("node").alias("label"), F.col("label").alias("_new"))
+    moved = groups.join(joined, "label", "left").select(
+        "node", F.coalesce("_new", "label").alias("label"))
+    added = joined.withColumnRenamed("label", "node").join(groups, "node", "left_anti").select(
+        "node", F.col("_new").alias("label"))
+    return stored(moved.unionByName(added), "groups")
+
+
+def degrees_in(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("a", "b")).alias("set_key"), F.lit(1).alias("degree"))
+
+
+def linked_by_centres(sets: DataFrame, groups: DataFrame, links: DataFrame, texts: DataFrame,
+                      width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``groups`` joined by the links of crowded regions' centres, and (set_key, label) of
+    the sets whose regions still hold several groups.
 
     In each round the sets with most links in a region, one of a group, are compared with
-    all sets there that belong to other groups.  None is taken twice in a region.
+    all sets there that belong to other groups.  None is taken twice in a region.  Rounds
+    end when they hardly join anything; pairs that are left are found by
+    ``sharing_rare_shingles``.
     """
-    groups, regions, taken = components(links), crowded_regions(sets), None
+    regions, taken, degrees = crowded_regions(sets), None, degrees_in(links)
     while True:
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
-            F.count("*").alias("degree"))
-        placed = regions.join(groups.join(degrees, "node").withColumnRenamed("node", "set_key"),
-                              "set_key", "left").select(
-            "region", "set_key", F.coalesce("label", "set_key").alias("label"), "degree")
+        degrees = stored(degrees.groupBy("set_key").agg(F.sum("degree").alias("degree")), "degrees")
+        placed = (regions.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+                  .join(degrees, "set_key", "left")
+                  .select("region", "set_key", F.coalesce("label", "set_key").alias("label"), "degree"))
         split = placed.groupBy("region").agg(
             F.min("label").alias("_least"), F.max("label").alias("_most")).where("_least != _most")
         placed = stored(placed.join(split.select("region"), "region"), "region-members")
@@ -264,14 +291,64 @@ def linked_by_centres(sets: DataFrame, links: DataFrame, texts: DataFrame, width
         met = placed.join(centres, "region").where("label != _group").select(
             F.col("set_key").alias("a"), F.col("centre").alias("b")).distinct()
         more = stored(confirmed(alike(met, sets, percent), texts, width, percent), "links")
-        if more.isEmpty():
-            return groups
-        links = links.unionByName(more)
-        groups = components(links)
+        unsettled = placed.select("set_key").distinct()
+        if (n_more := more.count()):
+            groups = merged(groups, more)
+        if n_more <= FEW_LINKS * unsettled.count():
+            return groups, unsettled.join(
+                groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+                "set_key", F.coalesce("label", "set_key").alias("label"))
+        degrees = degrees.unionByName(degrees_in(more))
         tried = centres.select("region", F.col("centre").alias("set_key"))
         taken = tried if taken is None else taken.unionByName(tried)
 
 
+def sharing_rare_shingles(members: DataFrame, texts: DataFrame, width: int,
+                          percent: int) -> DataFrame:
+    """Every pair (a, b) of ``members`` in different groups that can be similar enough.
+
+    With all shingles ordered from rare to frequent, two sets that have ``percent``
+    percent in common share one of the first shingles of both.  Pages from one template
+    therefore meet only if they also share some of what the template does not contain.
+    """
+    def explode(batches):
+        for whole in batches:
+            for batch in slices(iter([whole]), "text"):
+                hashes, sizes = shingle_sets(batch["text"].cast(pa.binary()).to_pylist(), width)
+                at = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["set_key"].take(at), batch["label"].take(at),
+                     pa.array(np.repeat(sizes, sizes).astype(np.int64)), pa.array(hashes.view(np.int64))],
+                    ["set_key", "label", "size", "shingle"])
+
+    shingles = stored(members.join(texts, "set_key").select("set_key", "label", "text").mapInArrow(
+        explode, "set_key binary, label binary, size long, shingle long"), "shingles")
+    # The largest group with a shingle meets the others there, but not itself.
+    repeated = shingles.groupBy("shingle", "label").agg(F.count("*").alias("_n")).groupBy(
+        "shingle").agg(F.sum("_n").alias("_sets"), F.count("*").alias("_groups"),
+                       F.max(F.struct("_n", "label"))["label"].alias("_largest")).where("_sets > 1")
+    own = Window.partitionBy("set_key")
+    # Shingles of one set only come first and meet nothing, so they are counted, not kept.
+    first = stored(
+        shingles.join(repeated, "shingle")
+        .withColumn("_rank", F.col("size") - F.count("*").over(own)
+                    + F.row_number().over(own.orderBy("_sets", "shingle")))
+        .where(f"_groups > 1 AND _rank <= size - ceil({percent} * size / 100) + 1")
+        .select("shingle", "set_key", "label", "size", (F.col("label") == F.col("_largest")).alias("_main"),
+                F.expr(f"_rank <= size - ceil({2 * percent} * size / {100 + percent}) + 1").alias("_early")),
+        "rare-shingles")
+
+    def side(name):
+        return first.select("shingle", *(F.col(c).alias(f"{c}_{name}")
+                                         for c in ("set_key", "label", "size", "_main", "_early")))
+
+    return side("a").where("NOT _main_a").join(side("b"), "shingle").where(
+        f"label_a != label_b AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+        " AND if(size_a <= size_b, _early_a, _early_b)").select(
+        F.least("set_key_a", "set_key_b").alias("a"),
+        F.greatest("set_key_a", "set_key_b").alias("b")).distinct()
+
+
 @stored_result("duplicate-groups")
 def near_duplicate_groups(docs: DataFrame, width: int = 5,
                           percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -304,7 +381,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5,
              .join(label("b"), "b", "left")
              .where(F.coalesce("_a", "a") != F.coalesce("_b", "b")))
     more = stored(confirmed(apart, texts, width, percent), "links")
-    groups = linked_by_centres(sets, links.unionByName(more), texts, width, percent)
+    groups, unsettled = linked_by_centres(
+        sets, merged(groups, more), links.unionByName(more), texts, width, percent)
+    rare = sharing_rare_shingles(stored(unsettled, "unsettled-sets"), texts, width, percent)
+    groups = merged(groups, stored(confirmed(alike(rare, sets, percent), texts, width, percent), "links"))
     named = sets.join(groups, F.col("set_key") == F.col("node"), "left").select(
         "set_key", F.coalesce("label", "set_key").alias("label"), "doc_id", "row_key")
     least = named.groupBy("label").agg(F.min(F.struct("doc_id", "row_key")).alias("_first"))

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from shelfwise.llm import (common, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
+from shelfwise.llm import (common, components, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
                            token_files, tokens, warc)
 from shelfwise.session import fresh_work_dir
 
@@ -130,6 +130,39 @@ def test_an_original_keeps_thousands_of_copies_that_differ_from_each_other(spark
     assert got.where("component_id != 0 OR kept != (doc_id = 0)").isEmpty()
 
 
+def test_similar_pairs_among_many_pages_of_one_template_are_linked(spark):
+    """All pages share 70 %; every tenth has a partner with which it shares over 80 %."""
+    template = [f"t{k}" for k in range(330)]
+    rows = []
+    for page in range(2000):
+        own = [f"p{page}x{k}" for k in range(70)]
+        if page % 10 == 1:
+            own[:35] = [f"p{page - 1}x{k}" for k in range(35)]
+        rows.append((page, " ".join(template + own), "a"))
+    first, second, third = (shingles(rows[k][1], 2) for k in (0, 1, 2))
+    assert 100 * len(first & second) >= 80 * len(first | second)
+    assert 100 * len(first & third) < 80 * len(first | third)
+    got = near_duplicates.near_duplicate_groups(frame(spark, rows), width=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {
+        page: page - (page % 10 == 1) for page in range(2000)}
+
+
+def test_like_documents_follow_one_link_each_and_few_between_groups(spark, monkeypatch):
+    followed = []
+
+    def counted(links):
+        followed.append(links.distinct().count())
+        return components.components(links)
+
+    monkeypatch.setattr(near_duplicates, "components", counted)
+    text = [f"w{k}" for k in range(300)]
+    rows = [(n, " ".join([*text, f"end{n}"]), "a") for n in range(2000)]
+    got = near_duplicates.near_duplicate_groups(frame(spark, rows), width=2)
+    assert got.where("component_id != 0").isEmpty()
+    assert followed[0] < len(rows)
+    assert sum(followed[1:]) < len(rows) // 20
+
+
 def test_one_document_of_each_group_stays(spark, odd_rows):
     left = near_duplicates.one_of_each_group(frame(spark, odd_rows), width=2)
     ids = sorted((r.doc_id for r in left.collect()), key=lambda i: (i is None, i))
