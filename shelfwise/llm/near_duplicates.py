@@ -334,19 +334,26 @@ def sharing_rare_shingles(members: DataFrame, texts: DataFrame, width: int,
         .withColumn("_rank", F.col("size") - F.count("*").over(own)
                     + F.row_number().over(own.orderBy("_sets", "shingle")))
         .where(f"_groups > 1 AND _rank <= size - ceil({percent} * size / 100) + 1")
-        .select("shingle", "set_key", "label", "size", (F.col("label") == F.col("_largest")).alias("_main"),
+        .select("shingle", "set_key", "label", "size", "_rank",
+                (F.col("label") == F.col("_largest")).alias("_main"),
                 F.expr(f"_rank <= size - ceil({2 * percent} * size / {100 + percent}) + 1").alias("_early")),
         "rare-shingles")
 
     def side(name):
-        return first.select("shingle", *(F.col(c).alias(f"{c}_{name}")
-                                         for c in ("set_key", "label", "size", "_main", "_early")))
+        return first.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in (
+            "set_key", "label", "size", "_main", "_early", "_rank")))
 
+    # Each shingle gives a pair once.  Up to the last one shared here all shared ones are
+    # counted; after it no more can follow than the smaller rest of both sets.
     return side("a").where("NOT _main_a").join(side("b"), "shingle").where(
-        f"label_a != label_b AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-        " AND if(size_a <= size_b, _early_a, _early_b)").select(
-        F.least("set_key_a", "set_key_b").alias("a"),
-        F.greatest("set_key_a", "set_key_b").alias("b")).distinct()
+        "label_a != label_b AND (_main_b OR set_key_a < set_key_b)"
+        f" AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+        " AND (_early_a OR size_a > size_b) AND (_early_b OR size_b > size_a)").groupBy(
+        F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b"),
+        F.expr("size_a + size_b").alias("_sizes")).agg(
+        F.count("*").alias("_common"),
+        F.min(F.expr("least(size_a - _rank_a, size_b - _rank_b)")).alias("_left")).where(
+        f"{100 + percent} * (_common + _left) >= {percent} * _sizes").select("a", "b")
 
 
 @stored_result("duplicate-groups")

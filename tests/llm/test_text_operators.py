@@ -147,6 +147,27 @@ def test_similar_pairs_among_many_pages_of_one_template_are_linked(spark):
         page: page - (page % 10 == 1) for page in range(2000)}
 
 
+def test_rare_shingles_bring_all_similar_sets_of_different_groups_together(spark):
+    pick = random.Random(5)
+    bases = [prose(n, 60).split() for n in range(3)]
+    texts = []
+    for n in range(150):
+        words = pick.choice(bases).copy()
+        for _ in range(pick.randint(0, 9)):
+            words[pick.randrange(len(words))] = f"edit{pick.randrange(40)}"
+        texts.append(" ".join(words[:pick.randint(45, 60)]))
+    texts = sorted(set(texts))
+    keys = [f"{pick.randrange(10 ** 9):016}".encode() for _ in texts]
+    labels = [pick.choice([b"a", b"a", b"b", b"c"]) for _ in texts]
+    sets = [shingles(t, 2) for t in texts]
+    similar = {tuple(sorted((keys[a], keys[b]))) for a in range(len(sets)) for b in range(a)
+               if labels[a] != labels[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = near_duplicates.sharing_rare_shingles(
+        spark.createDataFrame(list(zip(keys, labels)), "set_key binary, label binary"),
+        spark.createDataFrame(list(zip(keys, texts)), "set_key binary, text string"), 2, 80)
+    assert similar and similar <= {(bytes(r.a), bytes(r.b)) for r in found.collect()}
+
+
 def test_like_documents_follow_one_link_each_and_few_between_groups(spark, monkeypatch):
     followed = []
 
