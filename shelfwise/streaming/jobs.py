@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of catalog tables.
 
-The review table's file is read as a stream of arriving files from its
-folder; every run writes its state and output under a new folder of the
+The review table is read as a stream of arriving files, whether it is one file or a
+folder of them; every run writes its state and output under a new folder of the
 shared work area.  Callers that want restarts to resume pass their own
 ``out_root`` to the functions in ``shelfwise.streaming.reviews``.
 """
@@ -11,15 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import fresh_work_dir
-from shelfwise.sources.tables import REVIEW
+from shelfwise.sources.snapshot import is_folder
+from shelfwise.sources.tables import REVIEW, table_path
 from shelfwise.streaming import reviews as S
 
 REVIEW_FILE = f"{REVIEW}.parquet"
 
 
+def review_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """The folder that holds the review table's files, and the pattern of their names."""
+    path = table_path(tables_dir, REVIEW)
+    if is_folder(spark, path):
+        return path, "*"
+    folder, name = path.rsplit("/", 1)
+    return folder, name
+
+
 def stream_daily_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.stream_daily_rating_into(spark, tables_dir, fresh_work_dir(spark, "daily-rating"),
-                                      REVIEW_FILE)
+    folder, names = review_files(spark, tables_dir)
+    return S.stream_daily_rating_into(spark, folder, fresh_work_dir(spark, "daily-rating"), names)
 
 
 def stream_weekly_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

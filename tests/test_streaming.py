@@ -8,6 +8,7 @@ import pytest
 
 from shelfwise.operators import reports as R
 from shelfwise.streaming import reviews as S
+from shelfwise.streaming import jobs
 from shelfwise.streaming.jobs import stream_late_reviews
 from tests.conftest import assert_same_rows, canon, duck
 from tests.test_dump_extract import _write_files
@@ -45,6 +46,23 @@ def test_daily_rating_restart(spark, odd_dir, tmp_path):
     assert canon(tuple(r) for r in final.collect()) == canon(expected)
 
 
+def _folders_of_files(spark, folder):
+    """A few made-up reviews and products, each table a folder of files."""
+    reviews = spark.createDataFrame(
+        [(4, 1, "2001-05-07", 1, 1, "A"), (2, 1, "2001-05-07", 0, 1, "B"), (5, 1, "2001-05-09", 0, 2, "A")],
+        "rating bigint, votes bigint, review_date string, helpful bigint, product_id bigint, customer_id string")
+    (reviews.withColumn("review_date", reviews.review_date.cast("date")).repartition(3)
+     .write.parquet(f"{folder}/product_review.parquet"))
+    spark.createDataFrame([(1, "Book"), (2, "DVD")], "id bigint, product_group string").write.parquet(
+        f"{folder}/catalog_product.parquet")
+    return str(folder)
+
+
+def test_daily_rating_of_a_folder_of_review_files(spark, tmp_path):
+    daily = jobs.stream_daily_rating(spark, _folders_of_files(spark, tmp_path)).collect()
+    assert sorted((r.product_id, r.review_count, r.avg_rating) for r in daily) == [(1, 2, 3.0), (2, 1, 5.0)]
+
+
 def test_weekly_and_leaderboard_match_batch(spark, odd_dir, tmp_path):
     product = spark.read.parquet(os.path.join(odd_dir, "catalog_product.parquet"))
     weekly = S.stream_weekly_group_counts_into(spark, odd_dir, product, str(tmp_path / "w"),
