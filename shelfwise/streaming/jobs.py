@@ -38,8 +38,9 @@ def stream_weekly_group_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_top_reviewers_by_group(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return S.stream_top_reviewers_into(spark, tables_dir, S.product_table(spark, tables_dir),
-                                       fresh_work_dir(spark, "top-reviewers"), k, REVIEW_FILE)
+    folder, names = review_files(spark, tables_dir)
+    return S.stream_top_reviewers_into(spark, folder, S.product_table(spark, tables_dir),
+                                       fresh_work_dir(spark, "top-reviewers"), k, names)
 
 
 def stream_late_reviews(spark: SparkSession, tables_dir: str, delay_days: int = 30) -> DataFrame:

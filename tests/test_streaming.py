@@ -63,6 +63,11 @@ def test_daily_rating_of_a_folder_of_review_files(spark, tmp_path):
     assert sorted((r.product_id, r.review_count, r.avg_rating) for r in daily) == [(1, 2, 3.0), (2, 1, 5.0)]
 
 
+def test_leaderboard_of_a_folder_of_review_files(spark, tmp_path):
+    top = jobs.stream_top_reviewers_by_group(spark, _folders_of_files(spark, tmp_path)).collect()
+    assert sorted(tuple(r) for r in top) == [("Book", 1, "A"), ("Book", 1, "B"), ("DVD", 1, "A")]
+
+
 def test_weekly_and_leaderboard_match_batch(spark, odd_dir, tmp_path):
     product = spark.read.parquet(os.path.join(odd_dir, "catalog_product.parquet"))
     weekly = S.stream_weekly_group_counts_into(spark, odd_dir, product, str(tmp_path / "w"),
