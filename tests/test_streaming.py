@@ -68,6 +68,11 @@ def test_leaderboard_of_a_folder_of_review_files(spark, tmp_path):
     assert sorted(tuple(r) for r in top) == [("Book", 1, "A"), ("Book", 1, "B"), ("DVD", 1, "A")]
 
 
+def test_weekly_counts_of_a_folder_of_review_files(spark, tmp_path):
+    weekly = jobs.stream_weekly_group_counts(spark, _folders_of_files(spark, tmp_path)).collect()
+    assert sorted((r.product_group, r.n_reviews, r.avg_rating) for r in weekly) == [("Book", 2, 3.0), ("DVD", 1, 5.0)]
+
+
 def test_weekly_and_leaderboard_match_batch(spark, odd_dir, tmp_path):
     product = spark.read.parquet(os.path.join(odd_dir, "catalog_product.parquet"))
     weekly = S.stream_weekly_group_counts_into(spark, odd_dir, product, str(tmp_path / "w"),
