@@ -3,17 +3,18 @@
 * distinct reviewers per group: HyperLogLog++ (``approx_count_distinct``);
 * sales-rank quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heaviest reviewers: a frequent-items sketch (``approx_top_k``);
-* products with overlapping reviewer sets: MinHash signatures and banding,
-  with every candidate pair scored by its exact Jaccard similarity.
+* products with overlapping reviewer sets: only those that share one of their
+  least active reviewers are compared, by their exact Jaccard similarity.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import dealt_out
+from shelfwise.session import checkpoint_root
+
 
 def approx_distinct_reviewers_by_group(product: DataFrame, review: DataFrame,
                                        rsd: float = 0.01) -> DataFrame:
@@ -45,59 +46,63 @@ def approx_top_reviewers(review: DataFrame, k: int = 100, budget_per_k: int = 10
         F.col("item").alias("customer_id"), F.col("count").cast("bigint").alias("est_count"))
 
 
-# -------------------------------------------------------------- minhash lsh
+# ------------------------------------------------- overlapping reviewer sets
 
-def _reviewer_sets(review: DataFrame, min_reviewers: int) -> DataFrame:
-    pairs = review.select("product_id", "customer_id").where(
-        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).distinct()
-    sizes = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.join(sizes.where(F.col("n") >= min_reviewers), "product_id")
+ROUNDING = 1e-9
 
 
-MISSED_PAIRS = 0.03
+def _reviewer_sets(review: DataFrame, min_reviewers: int, threshold: float) -> DataFrame:
+    """(product_id, customer_id, n) of products that have another of a like enough size."""
+    pairs = review.select("product_id", "customer_id").dropna().distinct()
+    sizes = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_reviewers)
+    # One row per set size that occurs, so this order is a short one.
+    by_size = Window.orderBy("n")
+    alike = (sizes.groupBy("n").agg(F.count(F.lit(1)).alias("products"))
+             .withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
+             .where((F.col("products") > 1) | (F.col("below") >= threshold * F.col("n") - ROUNDING)
+                    | (F.col("n") >= threshold * F.col("above") - ROUNDING)))
+    return pairs.join(sizes.join(alike.select("n"), "n"), "product_id").select("product_id", "customer_id", "n")
 
 
-def banding(threshold: float) -> tuple[int, int]:
-    """(bands, hashes per band) that miss at most MISSED_PAIRS of pairs at the threshold."""
-    rows = 2 if threshold < 0.5 else 3
-    missed = 1 - threshold ** rows
-    return (math.ceil(math.log(MISSED_PAIRS) / math.log(missed)) if missed > 0 else 1), rows
+def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, na, nb) of sets that may be similar enough; ``a`` is not the larger one.
+
+    Each product's reviewers are put in one common order, those with the fewest products
+    first.  Two similar sets share a reviewer among the first few of both, so only products
+    that meet there are compared, and customers who review everything bring hardly any
+    together.  A pair goes if the reviewers left in the order can't make up the overlap that
+    it needs.
+    """
+    activity = dealt_out(members.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_products")))
+    order = Window.partitionBy("product_id").orderBy("_products", "customer_id")
+    first = (members.join(activity, "customer_id").withColumn("pos", F.row_number().over(order))
+             .where(F.col("pos") <= F.col("n") - F.ceil(threshold * F.col("n") - ROUNDING) + 1))
+    one = first.select("customer_id", F.col("product_id").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"))
+    other = first.select("customer_id", F.col("product_id").alias("b"), F.col("n").alias("nb"),
+                         F.col("pos").alias("pb"))
+    smaller = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
+    needed = threshold / (1 + threshold) * (F.col("na") + F.col("nb")) - ROUNDING
+    return (one.join(other, "customer_id")
+            .where(smaller & (F.col("na") >= threshold * F.col("nb") - ROUNDING))
+            .groupBy("a", "b", "na", "nb")
+            .agg(F.count(F.lit(1)).alias("met"), F.max("pa").alias("pa"), F.max("pb").alias("pb"))
+            .where(F.col("met") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= needed)
+            .select("a", "b", "na", "nb"))
 
 
 def approx_similar_by_reviewers(review: DataFrame, threshold: float = 0.5,
                                 min_reviewers: int = 5) -> DataFrame:
     """Product pairs whose reviewer sets have Jaccard similarity >= threshold.
 
-    MinHash: for each hash function, a product's signature entry is the smallest
-    hash of its reviewers, all found in one partial-then-final aggregation.  Products agreeing on all entries of some
-    band become candidates.  Candidates are then scored exactly: the
-    intersection is counted by joining the smaller product's reviewers with
-    the other product's, and the union follows from the set sizes.
+    The overlap of every candidate pair is counted in full.
     """
-    members = _reviewer_sets(review, min_reviewers)
-    bands, rows = banding(threshold)
-    signature = members.groupBy("product_id").agg(
-        *(F.min(F.xxhash64("customer_id", F.lit(i))).alias(f"h{i}") for i in range(bands * rows)))
-    buckets = F.array(*(F.xxhash64(*(f"h{b * rows + r}" for r in range(rows)))
-                        for b in range(bands)))
-    banded = signature.select("product_id", F.posexplode(buckets).alias("band", "bucket"))
-    left = banded.select(F.col("product_id").alias("a"), "band", "bucket")
-    right = banded.select(F.col("product_id").alias("b"), "band", "bucket")
-    candidates = (left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b"))
-                  .select("a", "b").distinct())
-    sizes = members.select("product_id", "n").distinct()
-    sized = (candidates.join(sizes.withColumnRenamed("product_id", "a").withColumnRenamed("n", "na"), "a")
-             .join(sizes.withColumnRenamed("product_id", "b").withColumnRenamed("n", "nb"), "b"))
-    oriented = sized.select(
-        "a", "b", "na", "nb",
-        F.when(F.col("na") <= F.col("nb"), F.col("a")).otherwise(F.col("b")).alias("_small"),
-        F.when(F.col("na") <= F.col("nb"), F.col("b")).otherwise(F.col("a")).alias("_large"))
-    small_members = members.select(F.col("product_id").alias("_small"), "customer_id")
-    large_members = members.select(F.col("product_id").alias("_large"), "customer_id")
-    shared = (oriented.join(small_members, "_small")
-              .join(large_members, ["_large", "customer_id"])
+    checkpoint_root(review.sparkSession)
+    members = _reviewer_sets(review, min_reviewers, threshold).checkpoint()
+    candidates = candidate_pairs(members, threshold)
+    shared = (candidates.join(members.select(F.col("product_id").alias("a"), "customer_id"), "a")
+              .join(members.select(F.col("product_id").alias("b"), "customer_id"), ["b", "customer_id"])
               .groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("inter")))
     jaccard = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))
-    return (shared.select(F.col("a").alias("product_id"), F.col("b").alias("other_id"),
+    return (shared.select(F.least("a", "b").alias("product_id"), F.greatest("a", "b").alias("other_id"),
                           jaccard.cast("double").alias("est_jaccard"))
             .where(F.col("est_jaccard") >= F.lit(threshold)))

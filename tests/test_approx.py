@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import approx
 from shelfwise.plans import approx_jobs as jobs
@@ -88,3 +89,14 @@ def test_similar_by_reviewers_finds_pairs_at_the_threshold(spark, threshold):
     got = approx.approx_similar_by_reviewers(review, threshold).collect()
     assert all(r.other_id == r.product_id + 1 and r.product_id % 2 == 0 for r in got)
     assert len(got) >= 54 and all(abs(r.est_jaccard - common / union) < 1e-9 for r in got)
+
+
+def test_busy_reviewers_do_not_make_every_product_a_candidate(spark):
+    # Made-up products: three customers review all 600 of them, four more only one each;
+    # the last two products share those four as well.
+    rows = [(p, f"all-{n}") for p in range(600) for n in range(3)]
+    rows += [(p, f"{min(p, 598)}-{n}") for p in range(600) for n in range(4)]
+    review = spark.createDataFrame(rows, "product_id long, customer_id string")
+    assert [tuple(r) for r in approx.approx_similar_by_reviewers(review).collect()] == [(598, 599, 1.0)]
+    sets = review.withColumn("n", F.lit(7))
+    assert [(r.a, r.b) for r in approx.candidate_pairs(sets, 0.5).collect()] == [(598, 599)]
