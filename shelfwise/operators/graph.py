@@ -10,7 +10,10 @@ lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import dealt_out
@@ -75,15 +78,35 @@ def connected_components(product: DataFrame, similar: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- pagerank
 
+@contextmanager
+def _partitions_kept(spark: SparkSession) -> Iterator[None]:
+    """Within this block a checkpoint stays dealt out by the key that it was made with.
+
+    Later joins and groupings on that key then read it in place.  Adaptive execution
+    would shuffle it again each time.
+    """
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def pagerank(product: DataFrame, similar: DataFrame, tol: float = 1e-9) -> DataFrame:
     """PageRank with damping 0.85; the mass of vertices without out-links
     is spread evenly over all vertices.  Rounds stop when no score moves by
-    more than ``tol`` relative to itself."""
-    spark = product.sparkSession
-    verts = vertices(product)
-    edges = directed_edges(product, similar)
+    more than ``tol`` relative to itself.  Links and scores stay where they are;
+    a round moves only what the vertices pass on."""
+    edges = _checkpoint(directed_edges(product, similar))
+    with _partitions_kept(product.sparkSession):
+        return _pagerank(vertices(product), edges, tol)
+
+
+def _pagerank(verts: DataFrame, edges: DataFrame, tol: float) -> DataFrame:
+    spark = verts.sparkSession
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = _checkpoint(edges.join(outdeg, "src").select(
+    weighted = _checkpoint(edges.join(outdeg.hint("merge"), "src").select(
         "src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w")))
     nodes = _checkpoint(verts.join(outdeg.withColumnRenamed("src", "id"), "id", "left")
                         .select("id", F.col("_deg").isNull().alias("dangling")))

@@ -204,3 +204,13 @@ def test_similar_group_mix_kinds(spark):
            for r in G.similar_group_mix(product, similar).collect()}
     assert out == {("A", "same_group"): (3, 0.6), ("A", "other_group"): (1, 0.2),
                    ("A", "no_product"): (1, 0.2), (None, "same_group"): (1, 1.0)}
+
+
+def test_pagerank_rounds_read_links_and_scores_in_place(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    with G._partitions_kept(spark):
+        scores = G._checkpoint(spark.range(100).repartition("id").groupBy("id").count())
+        scores.join(scores.groupBy("id").count().hint("merge"), "id").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
