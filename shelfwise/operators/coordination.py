@@ -55,8 +55,10 @@ def coordinated_reviewers(review: DataFrame, min_products: int = 2) -> DataFrame
     left, aside = visits, visits.limit(0)
     for _ in range(min_products - 1):
         top = _most_crowded(left, crowds)
-        aside = aside.unionByName(left.join(top, ["customer_id", "product_id"], "left_semi"))
-        left = left.join(top, ["customer_id", "product_id"], "left_anti").checkpoint()
+        # One join tells both parts apart, and they are stored together.
+        marked = left.join(top.withColumn("is_top", F.lit(True)), ["customer_id", "product_id"], "left").checkpoint()
+        aside = aside.unionByName(marked.where("is_top").select(*visits.columns))
+        left = marked.where("is_top IS NULL").select(*visits.columns)
     met = _pairs_in_blocks(left).checkpoint()
     pairs = met.select("a", "b").distinct()
 

@@ -94,3 +94,9 @@ def test_crowds_are_compared_in_blocks(spark, monkeypatch, min_products):
     df = spark.createDataFrame(visits + visits[:9] + [("c1", 3, None)],
                                "customer_id string, product_id long, review_date date")
     assert sorted(map(tuple, C.coordinated_reviewers(df, min_products).collect())) == sorted(expected)
+
+
+def test_visits_set_aside_are_found_once(spark, small_dir, capsys):
+    C.coordinated_reviewers(spark.read.parquet(f"{small_dir}/product_review.parquet")).explain()
+    # One for each of the two directions in which a pair's visits are looked up.
+    assert capsys.readouterr().out.count("LeftSemi") == 2
