@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, list_array, slices, stored, text_of
 from shelfwise.llm.token_files import with_ids_crc32
-from shelfwise.llm.tokens import ID_TYPE, WordCachedEncoder, tokenizer_file
+from shelfwise.llm.tokens import BATCH_BYTES, tokenizer_file, with_end, word_encoder
 
 SEQUENCE_TOKENS = 1024
 GRAIN = 8
@@ -126,14 +126,11 @@ def plan_tails(histogram: dict[int, int], room: int = ROOM) -> dict[int, np.ndar
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Stored rows of token ids, numbered within their task, with each document's
     rank there among tails of the same length and in whole sequences."""
-    end = np.array([end_id], ID_TYPE).tobytes()
-
     def encode(batches):
         part, rows, whole, seen = TaskContext.get().partitionId(), 0, 0, {}
-        encoder = WordCachedEncoder(tokenizer)
-        for batch in slices(batches, "text"):
-            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
-            sizes = np.array([len(x) // ID_TYPE.itemsize for x in ids], np.int64)
+        encoder = word_encoder(tokenizer)
+        for batch in slices(batches, "text", BATCH_BYTES):
+            ids, sizes = with_end(*encoder.encode_column(batch["text"]), end_id)
             steps = -(-(sizes % SEQUENCE_TOKENS) // GRAIN)
             ranks = []
             for step in steps.tolist():
@@ -142,14 +139,13 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             wholes = sizes // SEQUENCE_TOKENS
             ends = whole + np.cumsum(wholes)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)),
-                 pa.array(np.arange(rows, rows + len(ids))), pa.array(steps.astype(np.int32)),
+                [batch["doc_id"], pa.array(np.full(len(sizes), part, np.int32)),
+                 pa.array(np.arange(rows, rows + len(sizes))), pa.array(steps.astype(np.int32)),
                  pa.array(ranks, pa.int64()), pa.array(wholes), pa.array(ends - wholes),
-                 pa.array(sizes), list_array(np.frombuffer(b"".join(ids), np.int32), sizes,
-                                             pa.int32())],
+                 pa.array(sizes), list_array(ids.view(np.int32), sizes, pa.int32())],
                 ["doc_id", "part", "row", "steps", "tail_rank", "wholes", "whole_rank",
                  "doc_tokens", "token_ids"])
-            rows, whole = rows + len(ids), int(ends[-1])
+            rows, whole = rows + len(sizes), int(ends[-1])
 
     return stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import documents, list_array, slices, text_of
-from shelfwise.llm.tokens import ID_TYPE, WordCachedEncoder, tokenizer_file
+from shelfwise.llm.tokens import BATCH_BYTES, tokenizer_file, with_end, word_encoder
 from shelfwise.session import fresh_work_dir
 
 FILE_OPTIONS = {
@@ -41,18 +41,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     doc_id come first; repeated ids are all kept, next to each other.  Other
     columns of ``docs`` are ignored.
     """
-    end = np.array([end_id], ID_TYPE).tobytes()
-
     def encode(batches):
         part, start = TaskContext.get().partitionId(), 0
-        encoder = WordCachedEncoder(tokenizer)
-        for batch in slices(batches, "text"):
-            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
-            sizes = np.array([len(x) // ID_TYPE.itemsize for x in ids], np.int64)
+        encoder = word_encoder(tokenizer)
+        for batch in slices(batches, "text", BATCH_BYTES):
+            ids, sizes = with_end(*encoder.encode_column(batch["text"]), end_id)
             ends = start + np.cumsum(sizes)
-            tokens = list_array(np.frombuffer(b"".join(ids), np.int32), sizes, pa.int32())
+            tokens = list_array(ids.view(np.int32), sizes, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)),
+                [batch["doc_id"], pa.array(np.full(len(sizes), part, np.int32)),
                  pa.array(ends - sizes), pa.array(sizes), tokens],
                 ["doc_id", "part", "start_in_part", "n_tokens", "token_ids"])
             start = int(ends[-1])

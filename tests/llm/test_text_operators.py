@@ -204,6 +204,24 @@ def test_cached_words_give_the_tokenizers_own_ids(name):
         assert got == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_only_new_words_reach_the_tokenizer(name, monkeypatch):
+    sent = []
+
+    def counted(tokenizer, texts, encode=tokens._ids):
+        sent.append(sum(map(len, texts)))
+        return encode(tokenizer, texts)
+
+    monkeypatch.setattr(tokens, "_ids", counted)
+    encoder = tokens.WordCachedEncoder(tokens.tokenizer_file(name))
+    # Words made up for the test; line breaks and full stops must not make them new.
+    text = "Zuheit fällt ab.\nZuheit fällt ab, fällt\nab. "
+    first = encoder.encode([text * 50])
+    assert sum(sent) < 3 * len(text)
+    sent.clear()
+    assert encoder.encode([text * 50]) == first and not sent
+
+
 def test_token_files_round_trip(spark, odd_rows):
     from tokenizers import Tokenizer
     path, name = fresh_work_dir(spark, "tokens"), tokens.tokenizer_file("word_bpe_49k.json")
