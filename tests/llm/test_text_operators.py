@@ -9,8 +9,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -453,3 +455,13 @@ def test_a_stored_result_outlives_the_tables_behind_it(spark):
     for table in behind:
         folder = os.path.dirname(table.inputFiles()[0]).removeprefix("file://")
         assert not os.path.exists(folder)
+
+
+def test_arrow_gives_memory_back_after_the_last_batch(monkeypatch):
+    """Later steps run in the same processes and would find it taken."""
+    calls = []
+    monkeypatch.setattr(common.pa, "default_memory_pool",
+                        lambda: SimpleNamespace(release_unused=lambda: calls.append(True)))
+    batch = pa.RecordBatch.from_pydict({"text": ["some words"] * 3})
+    parts = common.slices(iter([batch]), "text", limit=10)
+    assert [part.num_rows for part in parts] == [1, 1, 1] and calls == [True]
