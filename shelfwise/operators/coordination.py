@@ -4,7 +4,8 @@ Two customers meet on a product and day if both reviewed it then.  Pairs that me
 several products are found without pairing up the crowds on popular ones: whoever meets
 on two products also meets on one that is neither customer's most crowded, so each
 customer's most crowded product is set aside first and only looked up for the pairs that
-the others yield.
+the others yield.  Most visits have a product and day to themselves; they meet nobody and
+leave before anything else is done.
 """
 
 from __future__ import annotations
@@ -19,9 +20,17 @@ BLOCK = 1000
 MEETING = ["product_id", "review_date"]
 
 
+def _shared_visits(review: DataFrame) -> DataFrame:
+    """The different (customer_id, product_id, review_date) whose product and day come more than once."""
+    visits = review.select("customer_id", *MEETING).dropna()
+    shared = visits.groupBy(*MEETING).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*MEETING)
+    # Both sides of the join are dealt out, so a crowd can be split there.
+    return dealt_out(visits.join(dealt_out(shared), MEETING, "left_semi")).distinct().select(*visits.columns)
+
+
 def _most_crowded(visits: DataFrame, crowds: DataFrame) -> DataFrame:
     """(customer_id, product_id): each customer's product with the most visits."""
-    sized = visits.select("customer_id", "product_id").distinct().join(crowds, "product_id")
+    sized = visits.select("customer_id", "product_id").distinct().join(dealt_out(crowds), "product_id")
     return (sized.groupBy("customer_id").agg(F.max(F.struct("n_visits", "product_id")).alias("top"))
             .select("customer_id", "top.product_id"))
 
@@ -50,7 +59,7 @@ def coordinated_reviewers(review: DataFrame, min_products: int = 2) -> DataFrame
     Each product counts once however often the two meet on it.  Rows without a date or id
     are left out, repeated rows add nothing, and ids compare exactly.
     """
-    visits = (review.select("customer_id", *MEETING).dropna().distinct()).checkpoint()
+    visits = _shared_visits(review).checkpoint()
     crowds = visits.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_visits"))
     left, aside = visits, visits.limit(0)
     for _ in range(min_products - 1):
@@ -71,7 +80,8 @@ def coordinated_reviewers(review: DataFrame, min_products: int = 2) -> DataFrame
 
     met = (met.unionByName(on_products_aside("a", "b", visits))
            .unionByName(on_products_aside("b", "a", left)))
-    per_product = met.groupBy("a", "b", "product_id").agg(
+    # Dealt out, so no task holds sorted visits and its counts at once.
+    per_product = dealt_out(met).groupBy("a", "b", "product_id").agg(
         F.min("review_date").alias("first"), F.max("review_date").alias("last"))
     return (per_product.groupBy(F.col("a").alias("customer_id"), F.col("b").alias("other_id"))
             .agg(F.count(F.lit(1)).alias("n_products"), F.min("first").alias("first_date"),

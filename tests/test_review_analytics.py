@@ -100,3 +100,17 @@ def test_visits_set_aside_are_found_once(spark, small_dir, capsys):
     C.coordinated_reviewers(spark.read.parquet(f"{small_dir}/product_review.parquet")).explain()
     # One for each of the two directions in which a pair's visits are looked up.
     assert capsys.readouterr().out.count("LeftSemi") == 2
+
+
+def test_visits_that_meet_nobody_leave_first(spark, monkeypatch):
+    seen, most_crowded = [], C._most_crowded
+    monkeypatch.setattr(C, "_most_crowded", lambda visits, crowds: seen.append(visits) or most_crowded(visits, crowds))
+    day, other = date(2001, 1, 1), date(2001, 1, 2)
+    # Invented visits: a and b meet on two products, c has its products and days to itself.
+    shared = [(c, p, day) for c in "ab" for p in (1, 2)]
+    alone = [("c", 1, other), ("c", 3, day), (None, 4, day), ("c", 4, day), ("c", None, day), ("b", None, day),
+             ("a", 5, None), ("b", 5, None)]
+    df = spark.createDataFrame(shared + shared[:2] + alone,
+                               "customer_id string, product_id long, review_date date")
+    assert C.coordinated_reviewers(df).collect() == [("a", "b", 2, day, day)]
+    assert sorted(map(tuple, seen[0].collect())) == sorted(shared)
