@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import documents, keyed, slices, stored, stored_result
 from shelfwise.llm.components import components
 from shelfwise.llm.hashing import mixed, prefix_hashes, span_hashes, words_in
+from shelfwise.operators.skew import dealt_out
 
 TREES, DEPTH, LEAST_DEPTH = 20, 8, 3
 HASHES = 64
@@ -212,7 +213,7 @@ def crowded_regions(sets: DataFrame) -> DataFrame:
                                   for part in order[:LEAST_DEPTH].tolist()))
         for tree, order in enumerate(_orders)))).alias("region"))
     crowded = places.groupBy("region").count().where(F.col("count") > NEIGHBOURS + 1)
-    return stored(places.join(crowded.select("region"), "region"), "crowded-regions")
+    return stored(places.join(dealt_out(crowded.select("region")), "region"), "crowded-regions")
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -278,7 +279,7 @@ def linked_by_centres(sets: DataFrame, groups: DataFrame, links: DataFrame, text
                   .select("region", "set_key", F.coalesce("label", "set_key").alias("label"), "degree"))
         split = placed.groupBy("region").agg(
             F.min("label").alias("_least"), F.max("label").alias("_most")).where("_least != _most")
-        placed = stored(placed.join(split.select("region"), "region"), "region-members")
+        placed = stored(placed.join(dealt_out(split.select("region")), "region"), "region-members")
         free = placed.where("degree IS NOT NULL")
         if taken is not None:
             free = free.join(taken, ["region", "set_key"], "left_anti")
@@ -330,7 +331,7 @@ def sharing_rare_shingles(members: DataFrame, texts: DataFrame, width: int,
     own = Window.partitionBy("set_key")
     # Shingles of one set only come first and meet nothing, so they are counted, not kept.
     first = stored(
-        shingles.join(repeated, "shingle")
+        shingles.join(dealt_out(repeated), "shingle")
         .withColumn("_rank", F.col("size") - F.count("*").over(own)
                     + F.row_number().over(own.orderBy("_sets", "shingle")))
         .where(f"_groups > 1 AND _rank <= size - ceil({percent} * size / 100) + 1")

@@ -99,6 +99,17 @@ def shingles(text, width):
     return {tuple(found[k:k + width]) for k in range(len(found) - width + 1)}
 
 
+def test_crowded_regions_can_be_split_over_tasks(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, purpose: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    sets = spark.createDataFrame([(bytes([k]) * 16, bytes(128)) for k in range(9)], "set_key binary, signature binary")
+    regions = near_duplicates.crowded_regions(sets)
+    assert regions.count() == 9 * near_duplicates.TREES
+    # A side that is only grouped by region would hold each region in one task.
+    assert "RebalancePartitions" in plans[0]
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicate_groups_match_all_pairs(spark, odd_rows, width):
     sets = [shingles(t, width) for _, t, _ in odd_rows]
